@@ -15,15 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.keyed_table import KeyedTable
-from fareline.plans import demand, distributions, exports, fares, loyalty, quality, riders, targets
+from fareline.plans import demand, distributions, exports, fares, loyalty, quality, ratings, riders, targets
 from fareline.schemas import FACT_TRIPS
 from fareline.session import job_dir
 from fareline.sources import Tables, table_path
-from fareline.functions.calendar import month_start, utc_date
-from fareline.operators.current import current_versions
-from fareline.operators.joins import join_left_fill
-from fareline.functions.exact import pct
-from fareline.functions.labels import above_below
+from fareline.functions.calendar import utc_date
+from fareline.plans import sql_exact as q
 from fareline.streaming import trips as stream_jobs
 
 
@@ -136,29 +133,21 @@ def monthly_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ratings_by_city_passenger_type(spark: SparkSession, location: str) -> DataFrame:
-    from fareline.plans import ratings
-
     t = Tables(spark, location)
     return ratings.ratings_by_city_passenger_type(t.current_trips(), t.dim_city())
 
 
 def rating_extreme_cities(spark: SparkSession, location: str) -> DataFrame:
-    from fareline.plans import ratings
-
     t = Tables(spark, location)
     return ratings.rating_extreme_cities(t.current_trips(), t.dim_city())
 
 
 def rating_distribution(spark: SparkSession, location: str) -> DataFrame:
-    from fareline.plans import ratings
-
     t = Tables(spark, location)
     return ratings.rating_distribution(t.current_trips(), t.dim_city())
 
 
 def passenger_rating_model(spark: SparkSession, location: str) -> DataFrame:
-    from fareline.plans import ratings
-
     t = Tables(spark, location)
     return ratings.passenger_rating_model(t.current_trips(), t.dim_date(), t.dim_city())
 
@@ -302,43 +291,7 @@ def repeat_distribution_build(spark: SparkSession, location: str) -> DataFrame:
 def passenger_summary_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     rebuilt = riders.passenger_summary_build(t.current_trips(), t.dim_city())
-    return riders_reconcile(t.passenger_summary(), rebuilt)
-
-
-def riders_reconcile(reported: DataFrame, derived: DataFrame) -> DataFrame:
-    """Full outer match of the source summary and a rebuilt one per city and month, with differences."""
-    r = reported.select(
-        "city_id", "month", F.col("total_passengers").alias("reported_total"), F.col("new_passengers").alias("reported_new"),
-        F.col("repeat_passengers").alias("_rr"), F.lit(True).alias("_r"),
-    )
-    d = derived.select(
-        "city_id", "month", F.col("total_passengers").alias("derived_total"), F.col("new_passengers").alias("derived_new"),
-        F.col("repeat_passengers").alias("_dr"), F.lit(True).alias("_d"),
-    )
-    j = r.join(d, ["city_id", "month"], "full_outer")
-    both = F.col("_r").isNotNull() & F.col("_d").isNotNull()
-    same = (
-        (F.col("reported_total") == F.col("derived_total"))
-        & (F.col("reported_new") == F.col("derived_new"))
-        & (F.col("_rr") == F.col("_dr"))
-    )
-    status = (
-        F.when(both & same, F.lit("match"))
-        .when(both, F.lit("differs"))
-        .when(F.col("_r").isNull(), F.lit("missing_in_source"))
-        .otherwise(F.lit("missing_in_log"))
-    )
-    return j.select(
-        "city_id",
-        "month",
-        "reported_total",
-        "derived_total",
-        "reported_new",
-        "derived_new",
-        (F.col("derived_total") - F.col("reported_total")).alias("diff_total"),
-        (F.col("derived_new") - F.col("reported_new")).alias("diff_new"),
-        status.alias("status"),
-    )
+    return riders.reconcile_passenger_summary(t.passenger_summary(), rebuilt)
 
 
 def passenger_type_label_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -409,6 +362,10 @@ def table_profile(spark: SparkSession, location: str) -> DataFrame:
 # --- Writing pipelines -----------------------------------------------------------------------
 
 
+TRIPS_UPSERT_MERGE_SQL = f"WITH {q.CURRENT_TRIPS} SELECT * FROM current_trips\n"
+"""DuckDB statement of the merged table: each trip's row with the latest loaded_at."""
+
+
 def trips_upsert_merge(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Merge the ride log into a keyed trips table, one batch per UTC delivery day; returns the merged table."""
     t = Tables(spark, location)
@@ -491,16 +448,7 @@ def trips_stream_target_progress(spark: SparkSession, location: str, out_dir: st
     """Month-to-date trips against each monthly trip target, from the delivery stream."""
     t = Tables(spark, location)
     daily = _daily_deltas(spark, "trips_stream_target_progress", location, out_dir)
-    monthly = daily.groupBy("city_id", month_start(F.col("date")).alias("month")).agg(F.sum("trips").alias("actual_trips"))
-    rows = join_left_fill(t.trip_targets(), monthly, ["city_id", "month"], {"actual_trips": 0})
-    return rows.select(
-        "city_id",
-        "month",
-        "total_target_trips",
-        F.col("actual_trips").cast("bigint").alias("actual_trips"),
-        pct(F.col("actual_trips"), F.col("total_target_trips")).cast("decimal(10,2)").alias("progress_pct"),
-        above_below(F.col("actual_trips"), F.col("total_target_trips")).alias("status"),
-    )
+    return stream_jobs.target_progress(daily, t.trip_targets())
 
 
 # --- Batch run -------------------------------------------------------------------------------
@@ -519,8 +467,6 @@ def reports_batch_run(
     lineage; every report then reads that table. Returns one row per report:
     its name, folder and row count.
     """
-    from fareline.plans import ratings
-
     t = Tables(spark, location)
     out = _out(spark, "reports_batch_run", location, out_dir)
     current = t.current_trips()

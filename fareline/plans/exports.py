@@ -15,6 +15,8 @@ from fareline.functions.calendar import month_start
 from fareline.functions.exact import exact_int_mean, exact_mean
 from fareline.operators.current import current_versions
 from fareline.operators.joins import broadcast_if_small, known_city
+from fareline.plans import sql_exact as q
+from fareline.plans.quality import TRIPS_LOAD_VALIDATED_SQL
 from fareline.schemas import FACT_TRIPS
 
 EXPORT_SCHEMA = T.StructType(
@@ -170,3 +172,40 @@ def late_restatement(raw_trips: DataFrame, cities: DataFrame, cutoff) -> DataFra
     return out.filter(
         (F.col("trips_at_cutoff") != F.col("trips_now")) | (F.col("revenue_at_cutoff") != F.col("revenue_now"))
     )
+
+
+# --- Reference statements (DuckDB) -------------------------------------------------------------
+
+MONTHLY_CITY_KPIS_SQL = f"""WITH {q.CURRENT_TRIPS},
+k AS (SELECT * FROM current_trips WHERE city_id IN (SELECT city_id FROM dim_city))
+SELECT city_id, {q.month_start('date')} AS month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(sum(fare_amount) AS DECIMAL(22,2)) AS revenue,
+       {q.mean_dec2('fare_amount', 'DECIMAL(20,2)')} AS avg_fare,
+       {q.mean_dec2('CASE WHEN distance_travelled_km > 0 THEN distance_travelled_km END', 'DECIMAL(20,2)')} AS avg_distance_km,
+       {q.mean_int2('CASE WHEN passenger_rating BETWEEN 1 AND 10 THEN passenger_rating END')} AS avg_passenger_rating,
+       {q.mean_int2('CASE WHEN driver_rating BETWEEN 1 AND 10 THEN driver_rating END')} AS avg_driver_rating,
+       CAST(count(DISTINCT passenger_id) AS BIGINT) AS passengers
+FROM k GROUP BY 1, 2
+"""
+
+MONTHLY_KPIS_LATE_RESTATEMENT_SQL = f"""WITH
+cut AS (SELECT * FROM fact_trips WHERE loaded_at <= TIMESTAMPTZ '2024-05-31 00:00:00+00'
+        QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) = 1),
+now AS (SELECT * FROM fact_trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) = 1),
+a AS (SELECT city_id, {q.month_start('date')} AS month, count(*) AS trips, sum(fare_amount) AS revenue
+      FROM cut WHERE city_id IN (SELECT city_id FROM dim_city) GROUP BY 1, 2),
+b AS (SELECT city_id, {q.month_start('date')} AS month, count(*) AS trips, sum(fare_amount) AS revenue
+      FROM now WHERE city_id IN (SELECT city_id FROM dim_city) GROUP BY 1, 2),
+j AS (SELECT coalesce(a.city_id, b.city_id) AS city_id, coalesce(a.month, b.month) AS month,
+             CAST(coalesce(a.trips, 0) AS BIGINT) AS trips_at_cutoff, CAST(coalesce(b.trips, 0) AS BIGINT) AS trips_now,
+             CAST(coalesce(a.revenue, 0) AS DECIMAL(22,2)) AS revenue_at_cutoff,
+             CAST(coalesce(b.revenue, 0) AS DECIMAL(22,2)) AS revenue_now
+      FROM a FULL OUTER JOIN b ON a.city_id = b.city_id AND a.month = b.month)
+SELECT * FROM j WHERE trips_at_cutoff <> trips_now OR revenue_at_cutoff <> revenue_now
+"""
+"""The restatement at the cutoff 2024-05-31 00:00:00 UTC."""
+
+TRIPS_PARTITIONED_EXPORT_SQL = f"""WITH v AS ({TRIPS_LOAD_VALIDATED_SQL})
+SELECT trip_id, date, {q.month_start('date')} AS month, city_id, passenger_id, passenger_type,
+       distance_travelled_km, fare_amount, passenger_rating, driver_rating, loaded_at FROM v
+"""

@@ -212,7 +212,7 @@ a AS (SELECT t.*, list_filter([
         CASE WHEN t.fare_amount < 0 THEN 'negative_fare' END,
         CASE WHEN (t.passenger_rating IS NOT NULL AND t.passenger_rating NOT BETWEEN 1 AND 10)
                OR (t.driver_rating IS NOT NULL AND t.driver_rating NOT BETWEEN 1 AND 10) THEN 'rating_out_of_range' END
-      ], x -> x IS NOT NULL) AS reasons FROM current_trips t)
+      ], lambda x: x IS NOT NULL) AS reasons FROM current_trips t)
 """
 
 TRIPS_LOAD_VALIDATED_SQL = (
@@ -231,7 +231,7 @@ TRIPS_QUARANTINE_SQL = (
 TRIPS_DUPLICATE_REPORT_SQL = """
 SELECT trip_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT loaded_at) AS BIGINT) AS versions,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
-       (arg_min(fare_amount, loaded_at) IS DISTINCT FROM arg_max(fare_amount, loaded_at)) AS fare_changed
+       (arg_min_null(fare_amount, loaded_at) IS DISTINCT FROM arg_max_null(fare_amount, loaded_at)) AS fare_changed
 FROM fact_trips GROUP BY trip_id HAVING count(*) > 1
 """
 
@@ -250,7 +250,7 @@ WITH s AS (SELECT 'summary' AS source, city_id, month, CAST(NULL AS VARCHAR) AS
               CASE WHEN day(month) <> 1 THEN 'not_month_start' END,
               CASE WHEN total_passengers <> new_passengers + repeat_passengers THEN 'total_mismatch' END,
               CASE WHEN total_passengers < 0 OR new_passengers < 0 OR repeat_passengers < 0 THEN 'negative_count' END
-           ], x -> x IS NOT NULL)) AS rule FROM fact_passenger_summary),
+           ], lambda x: x IS NOT NULL)) AS rule FROM fact_passenger_summary),
 t AS (SELECT city_id, month, sum(repeat_passenger_count) AS total FROM dim_repeat_trip_distribution GROUP BY 1, 2),
 d AS (SELECT 'distribution' AS source, r.city_id, r.month, r.trip_count, unnest(list_filter([
               CASE WHEN r.city_id NOT IN (SELECT city_id FROM dim_city) THEN 'unknown_city' END,
@@ -259,8 +259,29 @@ d AS (SELECT 'distribution' AS source, r.city_id, r.month, r.trip_count, unnest(
               CASE WHEN r.repeat_passenger_count < 0 THEN 'negative_count' END,
               CASE WHEN t.total > p.repeat_passengers THEN 'exceeds_summary' END,
               CASE WHEN p.city_id IS NULL THEN 'no_summary' END
-           ], x -> x IS NOT NULL)) AS rule
+           ], lambda x: x IS NOT NULL)) AS rule
       FROM dim_repeat_trip_distribution r JOIN t ON t.city_id = r.city_id AND t.month = r.month
       LEFT JOIN fact_passenger_summary p ON p.city_id = r.city_id AND p.month = r.month)
 SELECT * FROM s UNION ALL SELECT * FROM d
 """
+
+
+def _profile_text_sql(column: str, type_name: str, agg: str) -> str:
+    value = f"{agg}({column})"
+    if type_name == "timestamp":
+        text = f"strftime(timezone('UTC', {value}), '%Y-%m-%d %H:%M:%S.%f')"
+        return f"regexp_replace(regexp_replace({text}, '0+$', ''), '[.]$', '')"
+    if type_name == "date":
+        return f"strftime({value}, '%Y-%m-%d')"
+    return f"CAST({value} AS VARCHAR)"
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS BIGINT) AS nulls, "
+    f"CAST(count(DISTINCT {f.name}) AS BIGINT) AS distinct_values, "
+    f"{_profile_text_sql(f.name, f.dataType.typeName(), 'min')} AS min_value, "
+    f"{_profile_text_sql(f.name, f.dataType.typeName(), 'max')} AS max_value FROM fact_trips"
+    for f in FACT_TRIPS.fields
+)
+"""One SELECT per column of the ride log, in the declared column order."""

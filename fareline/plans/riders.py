@@ -267,6 +267,42 @@ def passenger_segments(trips: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     )
 
 
+def reconcile_passenger_summary(reported: DataFrame, derived: DataFrame) -> DataFrame:
+    """Full outer match of the source summary and a rebuilt one per city and month, with differences."""
+    r = reported.select(
+        "city_id", "month", F.col("total_passengers").alias("reported_total"), F.col("new_passengers").alias("reported_new"),
+        F.col("repeat_passengers").alias("_rr"), F.lit(True).alias("_r"),
+    )
+    d = derived.select(
+        "city_id", "month", F.col("total_passengers").alias("derived_total"), F.col("new_passengers").alias("derived_new"),
+        F.col("repeat_passengers").alias("_dr"), F.lit(True).alias("_d"),
+    )
+    j = r.join(d, ["city_id", "month"], "full_outer")
+    both = F.col("_r").isNotNull() & F.col("_d").isNotNull()
+    same = (
+        (F.col("reported_total") == F.col("derived_total"))
+        & (F.col("reported_new") == F.col("derived_new"))
+        & (F.col("_rr") == F.col("_dr"))
+    )
+    status = (
+        F.when(both & same, F.lit("match"))
+        .when(both, F.lit("differs"))
+        .when(F.col("_r").isNull(), F.lit("missing_in_source"))
+        .otherwise(F.lit("missing_in_log"))
+    )
+    return j.select(
+        "city_id",
+        "month",
+        "reported_total",
+        "derived_total",
+        "reported_new",
+        "derived_new",
+        (F.col("derived_total") - F.col("reported_total")).alias("diff_total"),
+        (F.col("derived_new") - F.col("reported_new")).alias("diff_new"),
+        status.alias("status"),
+    )
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------------------
 
 _RIDES = f"""WITH {q.CURRENT_TRIPS},
@@ -360,3 +396,16 @@ SELECT city_id, passenger_id, CAST(trips AS BIGINT) AS trips, spend, CAST(rk AS
        {q.pct2('trips', 'city_trips')} AS trip_share_pct FROM r WHERE rk <= 10
 """
 )
+
+PASSENGER_SUMMARY_RECONCILIATION_SQL = f"""WITH rebuilt AS ({PASSENGER_SUMMARY_BUILD_SQL})
+SELECT coalesce(r.city_id, d.city_id) AS city_id, coalesce(r.month, d.month) AS month,
+       r.total_passengers AS reported_total, d.total_passengers AS derived_total,
+       r.new_passengers AS reported_new, d.new_passengers AS derived_new,
+       d.total_passengers - r.total_passengers AS diff_total, d.new_passengers - r.new_passengers AS diff_new,
+       CASE WHEN r.city_id IS NOT NULL AND d.city_id IS NOT NULL
+                 AND r.total_passengers = d.total_passengers AND r.new_passengers = d.new_passengers
+                 AND r.repeat_passengers = d.repeat_passengers THEN 'match'
+            WHEN r.city_id IS NOT NULL AND d.city_id IS NOT NULL THEN 'differs'
+            WHEN r.city_id IS NULL THEN 'missing_in_source' ELSE 'missing_in_log' END AS status
+FROM fact_passenger_summary r FULL OUTER JOIN rebuilt d ON r.city_id = d.city_id AND r.month = d.month
+"""
