@@ -23,6 +23,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,6 +38,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture()
+def scratch() -> str:
+    """A fresh folder for one test's outputs."""
+    return tempfile.mkdtemp(prefix="fareline-test-")
+
+
+def data_sets(root: Path) -> list[Path]:
+    """The smallest generated data set and the one with nulls, repeats and repeated keys."""
+    return [p for p in (root / "sf0.001", root / "odd") if p.exists()]
+
+
 def duck_for(location: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of ``location``."""
     con = duckdb.connect()
