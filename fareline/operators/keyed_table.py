@@ -112,9 +112,9 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """All stored rows of committed batches, with their ``batch`` label."""
-        if not self._exists(self.batches_path):
-            return self.spark.createDataFrame([], self.schema.add("batch", T.StringType()))
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
+        if not self._exists(self.batches_path):
+            return self.spark.createDataFrame([], schema)
         stored = self.spark.read.schema(schema).parquet(self.batches_path)
         return stored.join(F.broadcast(self.applied().select("batch")), "batch", "left_semi")
 

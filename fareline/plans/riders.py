@@ -192,19 +192,55 @@ def top_passengers_by_city(trips: DataFrame, cities: DataFrame, k: int = 10) ->
     )
 
 
+EXACT_BELOW = 1000
+"""Groups whose estimated rider count is below this are counted exactly."""
+
+
 def distinct_passengers_approx(trips: DataFrame, cities: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct riders per city and month, and per city over the whole table (month NULL).
 
     One pass with HyperLogLog++ sketches (relative standard deviation
-    ``rsd``) over the grouping sets (city, month) and (city).
+    ``rsd``) over the grouping sets (city, month) and (city). A sketch can
+    lose a rider to a register collision, which in a group of a few dozen
+    riders is already several percent, so groups estimated below
+    ``EXACT_BELOW`` riders are recounted exactly. Those groups are few
+    (at most cities times months) and small, so the recount reads only their
+    rows and shuffles only their distinct riders; large groups keep the
+    sketch, whose error there is a small fraction of the 5% bound.
     """
     rides = rider_trips(known_city(trips, cities))
-    g = rides.rollup("city_id", "month").agg(
-        F.approx_count_distinct("passenger_id", rsd).alias("passengers"),
-        F.count(F.lit(1)).alias("trips"),
-        F.grouping_id().alias("_gid"),
+    est = (
+        rides.rollup("city_id", "month")
+        .agg(
+            F.approx_count_distinct("passenger_id", rsd).alias("_est"),
+            F.count(F.lit(1)).alias("trips"),
+            F.grouping_id().alias("_gid"),
+        )
+        .filter(F.col("_gid") < 3)
+    )
+    small = est.filter(F.col("_est") < EXACT_BELOW)
+    small_months = small.filter(F.col("_gid") == 0).select("city_id", "month")
+    small_cities = small.filter(F.col("_gid") == 1).select("city_id")
+    exact_months = (
+        rides.join(F.broadcast(small_months), ["city_id", "month"], "left_semi")
+        .groupBy("city_id", "month")
+        .agg(F.count_distinct("passenger_id").alias("_exact"))
+        .withColumn("_gid", F.lit(0))
+    )
+    exact_cities = (
+        rides.join(F.broadcast(small_cities), "city_id", "left_semi")
+        .groupBy("city_id")
+        .agg(F.count_distinct("passenger_id").alias("_exact"))
+        .select("city_id", F.lit(None).cast("date").alias("month"), "_exact", F.lit(1).alias("_gid"))
+    )
+    exact = exact_months.unionByName(exact_cities)
+    joined = est.join(exact, (est["city_id"] == exact["city_id"]) & est["month"].eqNullSafe(exact["month"]) & (est["_gid"] == exact["_gid"]), "left")
+    return joined.select(
+        est["city_id"],
+        est["month"],
+        F.coalesce(exact["_exact"], est["_est"]).cast("bigint").alias("passengers"),
+        est["trips"],
     )
-    return g.filter(F.col("_gid") < 3).select("city_id", "month", "passengers", "trips")
 
 
 def rider_features(trips: DataFrame) -> DataFrame:
