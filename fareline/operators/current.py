@@ -5,24 +5,37 @@ trip_id with a later ``loaded_at``). The current version of a trip is its row
 with the latest ``loaded_at``; rows that tie on ``trip_id`` and ``loaded_at``
 are identical, so any one of them may be kept.
 
-The plan is one shuffle on ``trip_id``, a key with no skew. Spark plans the
-``row_number() == 1`` filter as a partial per-partition group limit before the
-exchange, so repeats that land in the same input split collapse before they
-are shuffled, and only the columns the caller reads travel.
+The plan is one shuffle on ``trip_id``, a key with no skew, and only the
+columns the caller reads travel. Each trip's latest ``loaded_at`` is a window
+maximum over its rows; the rows at that time are then collapsed to one on
+(``trip_id``, ``loaded_at``), which needs no further shuffle because the rows
+are already partitioned by ``trip_id``.
+
+A ``row_number() = 1`` filter would give the same rows, but Spark plans it
+with a partial per-task top-1 before the exchange, which sorts every input
+split in full to drop the 1-2% of rows that are repeats. Here the only sorts
+run after the exchange, spread over all reducers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_VERSION = "_version_rank"
+_LATEST = "_latest_version"
+
 
+def current_versions(trips: DataFrame, key: str | Sequence[str] = "trip_id", order: str = "loaded_at") -> DataFrame:
+    """Keep, per ``key`` (a column or a list of columns), the row with the greatest ``order`` value.
 
-def current_versions(trips: DataFrame, key: str = "trip_id", order: str = "loaded_at") -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``order`` value."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return trips.withColumn(_VERSION, F.row_number().over(w)).filter(F.col(_VERSION) == 1).drop(_VERSION)
+    Rows that tie on the key and ``order`` are taken to be identical; one is kept.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    latest = F.max(order).over(Window.partitionBy(*keys))
+    at_latest = trips.withColumn(_LATEST, latest).filter(F.col(order).eqNullSafe(F.col(_LATEST))).drop(_LATEST)
+    return at_latest.dropDuplicates([*keys, order])
 
 
 def snapshot_at(trips: DataFrame, cutoff, order: str = "loaded_at") -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,10 +78,8 @@ class KeyedTable:
         if batch_col != "batch":
             labelled = labelled.drop(batch_col)
         pending = labelled.join(self.applied().select("batch"), "batch", "left_anti")
-        w = Window.partitionBy("batch", self.key).orderBy(F.col(self.order).desc())
         reduced = (
-            pending.withColumn("_v", F.row_number().over(w))
-            .filter(F.col("_v") == 1)
+            current_versions(pending, ["batch", self.key], self.order)
             .select(*[f.name for f in self.schema.fields], "batch")
             .persist()
         )
