@@ -171,37 +171,43 @@ def _as_text(name: str, dtype) -> F.Column:
     return c.cast("string")
 
 
-def table_profile(raw_trips: DataFrame) -> DataFrame:
-    """Per column of the ride log as delivered: rows, nulls, distinct non-null values, minimum and maximum as text."""
-    fields = raw_trips.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs += [
-            F.count_if(F.col(f.name).isNull()).alias(f"_n{i}"),
-            F.count_distinct(F.col(f.name)).alias(f"_d{i}"),
-            F.min(f.name).alias(f"_lo{i}"),
-            F.max(f.name).alias(f"_hi{i}"),
-        ]
-    wide = raw_trips.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.col(f"_n{i}").alias("nulls"),
-                    F.col(f"_d{i}").alias("distinct_values"),
-                    _as_text(f"_lo{i}", f.dataType).alias("min_value"),
-                    _as_text(f"_hi{i}", f.dataType).alias("max_value"),
-                )
-                for i, f in enumerate(fields)
-            ]
-        )
+def _column_profile(raw_trips: DataFrame, name: str, dtype) -> DataFrame:
+    """One row profiling column ``name``: its distinct values are grouped first, then summarised."""
+    c = F.col(name)
+    values = raw_trips.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+    summary = values.agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(c.isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.count(c).alias("distinct_values"),
+        F.min(c).alias("_lo"),
+        F.max(c).alias("_hi"),
     )
-    return wide.select(F.col("_rows").alias("rows"), per_column.alias("p")).select(
-        "p.column_name", "rows", "p.nulls", "p.distinct_values", "p.min_value", "p.max_value"
+    return summary.select(
+        F.lit(name).alias("column_name"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        _as_text("_lo", dtype).alias("min_value"),
+        _as_text("_hi", dtype).alias("max_value"),
     )
 
 
+def table_profile(raw_trips: DataFrame) -> DataFrame:
+    """Per column of the ride log as delivered: rows, nulls, distinct non-null values, minimum and maximum as text.
+
+    Each column is profiled by its own branch: the scan reads only that
+    column, a grouped aggregation (combined map-side) reduces it to its
+    distinct values with their counts, and one small aggregate summarises
+    them. The branches are independent stages, so the columns are profiled
+    in parallel, and no branch holds more than one column's distinct values.
+    """
+    parts = [_column_profile(raw_trips, f.name, f.dataType) for f in raw_trips.schema.fields]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------------------
 
 _ANNOTATED = f"""WITH {q.CURRENT_TRIPS},
