@@ -10,7 +10,9 @@ decimals). A zero divisor gives NULL through ``try_divide``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 COUNT = "decimal(18,0)"
@@ -87,3 +89,12 @@ def int_mean2(c: Column) -> Column:
 def coalesce_zero(x: Column) -> Column:
     """A missing count or amount is 0."""
     return F.coalesce(x, F.lit(0))
+
+
+def window_share(c: Column, keys: Sequence[str] = ()) -> Column:
+    """Each row's ``100 * c / total`` where the total is ``c`` summed over its ``keys`` partition (all rows when empty).
+
+    Used on aggregated rows (a city's months or buckets, or the cities), so a
+    partition holds at most one row per month or bucket.
+    """
+    return pct(c, F.sum(c).over(Window.partitionBy(*keys)))

@@ -18,7 +18,7 @@ from fareline.operators.keyed_table import KeyedTable
 from fareline.plans import demand, distributions, exports, fares, loyalty, quality, ratings, riders, targets
 from fareline.schemas import FACT_TRIPS
 from fareline.session import job_dir
-from fareline.sources import Tables, table_path
+from fareline.sources import Tables, calendar_for_trips, table_path
 from fareline.functions.calendar import utc_date
 from fareline.plans import sql_exact as q
 from fareline.streaming import trips as stream_jobs
@@ -271,6 +271,11 @@ def trip_target_periods(spark: SparkSession, location: str) -> DataFrame:
     return targets.trip_target_periods(Tables(spark, location).trip_targets())
 
 
+def calendar_build(spark: SparkSession, location: str) -> DataFrame:
+    """The calendar rebuilt from the ride log: every day of the months that hold trips."""
+    return calendar_for_trips(Tables(spark, location).fact_trips())
+
+
 # --- Rider history ---------------------------------------------------------------------------
 
 

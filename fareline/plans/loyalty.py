@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.calendar import month_name, year_month
-from fareline.functions.exact import as_count, pct, ratio2
+from fareline.functions.exact import as_count, pct, ratio2, window_share
 from fareline.functions.labels import bucket_number, city_focus
 from fareline.operators.joins import broadcast_if_small, with_city
 from fareline.operators.ranking import top_bottom_k
@@ -132,7 +132,7 @@ def repeat_frequency_contribution(
     shares instead of summing them; see ``repeat_frequency_contribution_corrected``.
     """
     rows = _focused(distribution, cities, focus, default).withColumn(
-        "_share", pct(F.col("repeat_passenger_count"), F.sum("repeat_passenger_count").over(Window.partitionBy("city_id")))
+        "_share", window_share(F.col("repeat_passenger_count"), ["city_id"])
     )
     g = rows.groupBy("city_name", "city_focus", "trip_count").agg(
         ratio2(F.sum("_share"), as_count(F.count("_share"))).cast("decimal(14,2)").alias("repeat_passenger_contribution")
@@ -152,7 +152,7 @@ def repeat_frequency_contribution_corrected(
         .groupBy("city_name", "city_focus", "trip_count")
         .agg(F.sum("repeat_passenger_count").alias("_n"))
     )
-    share = pct(F.col("_n"), F.sum("_n").over(Window.partitionBy("city_name")))
+    share = window_share(F.col("_n"), ["city_name"])
     return g.select(
         "city_name", "city_focus", "trip_count", share.cast("decimal(10,2)").alias("repeat_passenger_contribution")
     ).orderBy("city_name", "city_focus", F.col("repeat_passenger_contribution").desc())
@@ -175,7 +175,7 @@ def repeat_frequency_pivot(distribution: DataFrame, cities: DataFrame) -> DataFr
     b = bucket_number(F.col("trip_count"))
     kept = distribution.filter(b.between(2, 10))
     rows = kept.withColumn(
-        "_share", pct(F.col("repeat_passenger_count"), F.sum("repeat_passenger_count").over(Window.partitionBy("city_id")))
+        "_share", window_share(F.col("repeat_passenger_count"), ["city_id"])
     )
     return _pivot_buckets(with_city(rows, cities))
 
@@ -185,7 +185,7 @@ def repeat_frequency_pivot_corrected(distribution: DataFrame, cities: DataFrame)
     b = bucket_number(F.col("trip_count"))
     kept = with_city(distribution.filter(b.between(2, 10)), cities)
     g = kept.groupBy("city_name", "trip_count").agg(F.sum("repeat_passenger_count").alias("_n"))
-    shares = g.withColumn("_share", pct(F.col("_n"), F.sum("_n").over(Window.partitionBy("city_name"))))
+    shares = g.withColumn("_share", window_share(F.col("_n"), ["city_name"]))
     return _pivot_buckets(shares)
 
 
@@ -195,11 +195,10 @@ def high_frequency_city_contribution(distribution: DataFrame, cities: DataFrame,
     g = with_city(kept, cities).groupBy("city_name").agg(
         F.sum("repeat_passenger_count").alias("high_frequency_passengers")
     )
-    everything = Window.partitionBy()
     return g.select(
         "city_name",
         "high_frequency_passengers",
-        pct(F.col("high_frequency_passengers"), F.sum("high_frequency_passengers").over(everything))
+        window_share(F.col("high_frequency_passengers"))
         .cast("decimal(10,2)")
         .alias("share_pct"),
         F.rank().over(Window.orderBy(F.col("high_frequency_passengers").desc())).cast("int").alias("city_rank"),
@@ -218,7 +217,7 @@ def repeat_frequency_by_focus(
         .groupBy("city_focus", "trip_count")
         .agg(F.sum("repeat_passenger_count").alias("repeat_passengers"))
     )
-    share = pct(F.col("repeat_passengers"), F.sum("repeat_passengers").over(Window.partitionBy("city_focus")))
+    share = window_share(F.col("repeat_passengers"), ["city_focus"])
     return g.select("city_focus", "trip_count", "repeat_passengers", share.cast("decimal(10,2)").alias("share_pct"))
 
 

@@ -1,5 +1,14 @@
-"""Readers for the ride-operations tables."""
+"""Readers for the ride-operations tables, and the calendar built from a date range."""
 
+from fareline.sources.calendar import build_calendar, calendar_for_trips
 from fareline.sources.tables import Tables, scan_catalog_table, scan_cross_database, scan_table, table_path
 
-__all__ = ["Tables", "scan_catalog_table", "scan_cross_database", "scan_table", "table_path"]
+__all__ = [
+    "Tables",
+    "build_calendar",
+    "calendar_for_trips",
+    "scan_catalog_table",
+    "scan_cross_database",
+    "scan_table",
+    "table_path",
+]

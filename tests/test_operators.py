@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.functions.calendar import lag_days, utc_date, utc_text
-from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_diff
+from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_diff, window_share
 from fareline.functions.labels import normalized_passenger_type
 from fareline.operators.current import current_versions, snapshot_at
 from fareline.operators.keyed_table import KeyedTable
 from fareline.operators.quantiles import nearest_rank_percentiles
 from fareline.operators.ranking import top_bottom_k, top_k_per_group
 from fareline.schemas import FACT_TRIPS
+from fareline.sources import build_calendar
 
 UTC = dt.timezone.utc
 
@@ -197,3 +198,32 @@ def test_current_versions_of_tiny_inputs(spark, n):
 def test_schema_types_are_declared():
     assert isinstance(FACT_TRIPS["fare_amount"].dataType, T.DecimalType)
     assert FACT_TRIPS["loaded_at"].dataType == T.TimestampType()
+
+
+def test_built_calendar_labels_days(spark):
+    cal = {r["date"]: r for r in build_calendar(spark, dt.date(2024, 2, 26), dt.date(2024, 3, 3)).collect()}
+    assert len(cal) == 7
+    assert cal[dt.date(2024, 2, 29)]["start_of_month"] == dt.date(2024, 2, 1)
+    assert cal[dt.date(2024, 2, 29)]["month_name"] == "February"
+    assert [cal[dt.date(2024, 3, d)]["day_type"] for d in (1, 2, 3)] == ["Weekday", "Weekend", "Weekend"]
+    assert build_calendar(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1)).count() == 0
+
+
+def test_built_calendar_equals_the_delivered_one(spark, data_root):
+    location = data_root / "sf0.001"
+    if not location.exists():
+        pytest.skip("no test data")
+    dim = spark.read.parquet(str(location / "dim_date.parquet")).select("date", "start_of_month", "month_name", "day_type")
+    span = dim.agg(F.min("date"), F.max("date")).first()
+    built = build_calendar(spark, span[0], span[1])
+    assert built.count() == dim.count()
+    assert built.exceptAll(dim).count() == 0
+
+
+def test_window_share_over_groups_and_all_rows(spark):
+    df = spark.createDataFrame([("A", 1), ("A", 2), ("B", 5), ("B", None)], "g string, n long")
+    got = df.select("g", "n", window_share(F.col("n"), ["g"]).alias("in_g"), window_share(F.col("n")).alias("all")).collect()
+    by = {(r["g"], r["n"]): (r["in_g"], r["all"]) for r in got}
+    assert by[("A", 1)] == (Decimal("33.33"), Decimal("12.50"))
+    assert by[("B", 5)] == (Decimal("100.00"), Decimal("62.50"))
+    assert by[("B", None)] == (None, None)
