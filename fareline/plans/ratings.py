@@ -71,7 +71,7 @@ def passenger_rating_model(trips: DataFrame, dates: DataFrame, cities: DataFrame
     rating, day type), falling back to (city, driver rating) and then to the
     city when a cell has fewer than ``min_support`` trips. Medians minimise
     absolute error, which is the measure the predictions are judged by. Training
-    is three grouped aggregations; scoring is a join to the model table, whose
+    is one aggregation over three grouping sets; scoring is a join to the model table, whose
     size is bounded by cities times rating values times day types.
     """
     pr = F.col("passenger_rating")
@@ -84,17 +84,23 @@ def passenger_rating_model(trips: DataFrame, dates: DataFrame, cities: DataFrame
     train = labelled.filter(~is_test_trip(F.col("trip_id")))
     test = labelled.filter(is_test_trip(F.col("trip_id")))
 
-    def medians(keys, name):
-        return (
-            train.groupBy(*keys)
-            .agg(F.percentile_approx("rating", 0.5, 10000).alias(name), F.count(F.lit(1)).alias(f"{name}_n"))
-            .filter(F.col(f"{name}_n") >= min_support)
-            .drop(f"{name}_n")
-        )
-
-    fine = medians(["city_id", "driver_rating", "day_type"], "_m3")
-    mid = medians(["city_id", "driver_rating"], "_m2")
-    city = train.groupBy("city_id").agg(F.percentile_approx("rating", 0.5, 10000).alias("_m1"))
+    cells = train.groupingSets(
+        [["city_id", "driver_rating", "day_type"], ["city_id", "driver_rating"], ["city_id"]],
+        "city_id",
+        "driver_rating",
+        "day_type",
+    ).agg(
+        F.percentile_approx("rating", 0.5, 10000).alias("_m"),
+        F.count(F.lit(1)).alias("_n"),
+        F.grouping_id().alias("_gid"),
+    )
+    fine = cells.filter((F.col("_gid") == 0) & (F.col("_n") >= min_support)).select(
+        "city_id", "driver_rating", "day_type", F.col("_m").alias("_m3")
+    )
+    mid = cells.filter((F.col("_gid") == 1) & (F.col("_n") >= min_support)).select(
+        "city_id", "driver_rating", F.col("_m").alias("_m2")
+    )
+    city = cells.filter(F.col("_gid") == 3).select("city_id", F.col("_m").alias("_m1"))
     scored = (
         test.join(broadcast_if_small(fine), ["city_id", "driver_rating", "day_type"], "left")
         .join(broadcast_if_small(mid), ["city_id", "driver_rating"], "left")

@@ -122,15 +122,34 @@ def passenger_cohort_retention(trips: DataFrame, cities: DataFrame) -> DataFrame
 
 
 def passenger_type_label_audit(trips: DataFrame) -> DataFrame:
-    """Per city and month: how often the delivered new/repeated label agrees with the derived one."""
-    d = passenger_type_derived(trips).withColumn("_label", normalized_passenger_type(F.col("passenger_type")))
-    g = d.groupBy("city_id", "month").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count_if(F.col("_label") == F.col("passenger_type_derived")).alias("agree"),
-        F.count_if(F.col("_label") != F.col("passenger_type_derived")).alias("disagree"),
-        F.count_if(F.col("_label").isNull()).alias("label_missing"),
+    """Per city and month: how often the delivered new/repeated label agrees with the derived one.
+
+    The derived label is the same for all of a rider's trips in a month, so the
+    delivered labels are counted per rider and month first (which collapses
+    the shared account's rows map-side), and each rider-month is then compared
+    with the rider's first month. No trip is joined back to its rider.
+    """
+    label = normalized_passenger_type(F.col("passenger_type"))
+    per_month = rider_trips(trips).groupBy("city_id", "passenger_id", "month").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(label == "new").alias("_new"),
+        F.count_if(label == "repeated").alias("_repeated"),
+        F.count_if(label.isNull()).alias("_missing"),
+    )
+    first = F.min("month").over(Window.partitionBy("city_id", "passenger_id"))
+    rated = per_month.withColumn("_agree", F.when(F.col("month") == first, F.col("_new")).otherwise(F.col("_repeated")))
+    g = rated.groupBy("city_id", "month").agg(
+        F.sum("_n").alias("trips"),
+        F.sum("_agree").alias("agree"),
+        F.sum(F.col("_n") - F.col("_agree") - F.col("_missing")).alias("disagree"),
+        F.sum("_missing").alias("label_missing"),
+    )
+    return g.select(
+        "city_id",
+        "month",
+        *[F.col(c).cast("bigint").alias(c) for c in ("trips", "agree", "disagree", "label_missing")],
+        pct(F.col("agree"), F.col("trips")).cast("decimal(10,2)").alias("agree_pct"),
     )
-    return g.withColumn("agree_pct", pct(F.col("agree"), F.col("trips")).cast("decimal(10,2)"))
 
 
 def passenger_dimension(trips: DataFrame, cities: DataFrame) -> DataFrame:
@@ -173,74 +192,52 @@ def passenger_dimension(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def top_passengers_by_city(trips: DataFrame, cities: DataFrame, k: int = 10) -> DataFrame:
-    """The k riders with the most trips in each city (ties kept), with spend and share of the city's trips."""
-    per_rider = (
-        known_city(trips, cities)
-        .filter(F.col("passenger_id").isNotNull())
-        .groupBy("city_id", "passenger_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").cast("decimal(22,2)").alias("spend"))
+    """The k riders with the most trips in each city (ties kept), with spend and share of the city's trips.
+
+    One aggregation with two grouping sets gives each rider's totals and each
+    city's total. Ranking the city's total row first and its riders after it
+    lets the top-k filter run as Spark's per-task group limit, so each input
+    split sends only its local top rows per city. The city total is then read
+    from the few rows that remain.
+    """
+    rides = known_city(trips, cities).filter(F.col("passenger_id").isNotNull())
+    g = rides.groupingSets([["city_id", "passenger_id"], ["city_id"]], "city_id", "passenger_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("fare_amount").cast("decimal(22,2)").alias("spend"),
+        F.grouping_id().alias("_gid"),
     )
-    city_trips = per_rider.groupBy("city_id").agg(F.sum("trips").alias("_city_trips"))
-    top = top_k_per_group(per_rider, ["city_id"], [F.col("trips").desc()], k)
-    return top.join(city_trips, "city_id").select(
+    ranked = top_k_per_group(g, ["city_id"], [F.col("_gid").desc(), F.col("trips").desc()], k + 1, "_rank")
+    city_trips = F.max(F.when(F.col("_gid") == 1, F.col("trips"))).over(Window.partitionBy("city_id"))
+    riders = ranked.withColumn("_city_trips", city_trips).filter(F.col("_gid") == 0)
+    return riders.select(
         "city_id",
         "passenger_id",
         "trips",
         "spend",
-        F.col("rank").cast("int").alias("rank"),
+        (F.col("_rank") - 1).cast("int").alias("rank"),
         pct(F.col("trips"), F.col("_city_trips")).cast("decimal(10,2)").alias("trip_share_pct"),
     )
 
 
-EXACT_BELOW = 1000
-"""Groups whose estimated rider count is below this are counted exactly."""
-
-
-def distinct_passengers_approx(trips: DataFrame, cities: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_passengers_approx(trips: DataFrame, cities: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct riders per city and month, and per city over the whole table (month NULL).
 
-    One pass with HyperLogLog++ sketches (relative standard deviation
-    ``rsd``) over the grouping sets (city, month) and (city). A sketch can
-    lose a rider to a register collision, which in a group of a few dozen
-    riders is already several percent, so groups estimated below
-    ``EXACT_BELOW`` riders are recounted exactly. Those groups are few
-    (at most cities times months) and small, so the recount reads only their
-    rows and shuffles only their distinct riders; large groups keep the
-    sketch, whose error there is a small fraction of the 5% bound.
+    One pass over the grouping sets (city, month) and (city) with Apache
+    DataSketches HLL sketches (``hll_sketch_agg``), which merge across
+    partitions. A sketch keeps exact hash coupons while a group is small and
+    switches to HLL registers only for large groups, so small groups are
+    counted without sketch error. At ``lg_config_k = 14`` the relative standard
+    error of large groups is about 0.8%, so the 5% bound lies about six
+    standard errors out. A sketch is a few kilobytes per group and does not
+    grow with the rows.
     """
     rides = rider_trips(known_city(trips, cities))
-    est = (
-        rides.rollup("city_id", "month")
-        .agg(
-            F.approx_count_distinct("passenger_id", rsd).alias("_est"),
-            F.count(F.lit(1)).alias("trips"),
-            F.grouping_id().alias("_gid"),
-        )
-        .filter(F.col("_gid") < 3)
-    )
-    small = est.filter(F.col("_est") < EXACT_BELOW)
-    small_months = small.filter(F.col("_gid") == 0).select("city_id", "month")
-    small_cities = small.filter(F.col("_gid") == 1).select("city_id")
-    exact_months = (
-        rides.join(F.broadcast(small_months), ["city_id", "month"], "left_semi")
-        .groupBy("city_id", "month")
-        .agg(F.count_distinct("passenger_id").alias("_exact"))
-        .withColumn("_gid", F.lit(0))
-    )
-    exact_cities = (
-        rides.join(F.broadcast(small_cities), "city_id", "left_semi")
-        .groupBy("city_id")
-        .agg(F.count_distinct("passenger_id").alias("_exact"))
-        .select("city_id", F.lit(None).cast("date").alias("month"), "_exact", F.lit(1).alias("_gid"))
-    )
-    exact = exact_months.unionByName(exact_cities)
-    joined = est.join(exact, (est["city_id"] == exact["city_id"]) & est["month"].eqNullSafe(exact["month"]) & (est["_gid"] == exact["_gid"]), "left")
-    return joined.select(
-        est["city_id"],
-        est["month"],
-        F.coalesce(exact["_exact"], est["_est"]).cast("bigint").alias("passengers"),
-        est["trips"],
+    g = rides.rollup("city_id", "month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", lg_config_k)).alias("passengers"),
+        F.count(F.lit(1)).alias("trips"),
+        F.grouping_id().alias("_gid"),
     )
+    return g.filter(F.col("_gid") < 3).select("city_id", "month", F.col("passengers").cast("bigint"), "trips")
 
 
 def rider_features(trips: DataFrame) -> DataFrame:
