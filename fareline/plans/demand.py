@@ -98,13 +98,22 @@ def day_type_preference(trips: DataFrame, dates: DataFrame, cities: DataFrame, t
     )
 
 
+MAX_CALENDAR_DAYS = 40_000
+"""Largest calendar (about a century of days) that the daily grid expands per city."""
+
+
 def daily_city_grid(trips: DataFrame, dates: DataFrame, cities: DataFrame) -> DataFrame:
     """Trips and revenue per known city with trips and per calendar day, 0 on days without trips.
 
     The grid is each city's row exploded over the calendar's dates, which a
     scalar subquery gathers into one array (one entry per calendar day); the
-    daily counts are joined onto it.
+    daily counts are joined onto it. The calendar's size is checked first:
+    it holds one row per day, so it is bounded by the span of the calendar,
+    not by the trips.
     """
+    days = dates.count()
+    if days > MAX_CALENDAR_DAYS:
+        raise ValueError(f"calendar has {days} rows; at most {MAX_CALENDAR_DAYS} days are expanded per city")
     current = known_city(trips, cities)
     daily = current.groupBy("city_id", "date").agg(
         F.count(F.lit(1)).alias("trips"),
