@@ -1,41 +1,83 @@
 """Current version of each delivered trip.
 
-The ride log holds re-deliveries (exact repeats) and corrections (the same
+The ride log holds re-deliveries (exact copies) and corrections (the same
 trip_id with a later ``loaded_at``). The current version of a trip is its row
 with the latest ``loaded_at``; rows that tie on ``trip_id`` and ``loaded_at``
-are identical, so any one of them may be kept.
-
-The plan is one shuffle on ``trip_id``, a key with no skew, and only the
-columns the caller reads travel. Each trip's latest ``loaded_at`` is a window
-maximum over its rows; the rows at that time are then collapsed to one on
-(``trip_id``, ``loaded_at``), which needs no further shuffle because the rows
-are already partitioned by ``trip_id``.
-
-A ``row_number() = 1`` filter would give the same rows, but Spark plans it
-with a partial per-task top-1 before the exchange, which sorts every input
-split in full to drop the 1-2% of rows that are repeats. Here the only sorts
-run after the exchange, spread over all reducers.
+are copies, so any one of them may be kept.
+
+A group of copies may hold a large share of the log, so no step may send all
+rows of one key to one task. The plan uses hash aggregations only. Each one
+combines rows on the map side before its shuffle:
+
+1. Copies collapse in a grouped aggregation on the key, the order column and
+   the other columns whose aggregation buffer is not fixed-width (strings).
+   Copies are equal in every column, so the extra grouping columns change
+   nothing. The remaining columns are carried with ``first``, which keeps the
+   aggregation hash-based and lets Catalyst prune the columns no report reads.
+   Each map task sends a hot group of copies on as one row.
+2. Each key's latest ``order`` is a ``max`` grouped on the key alone. It is
+   two narrow columns, also combined on the map side.
+3. A left-semi join on (key, order) = (key, latest) keeps the current rows.
+   After step 1 each (key, order) pair is unique, so this join has no skewed
+   key even when one trip has many versions.
+
+Ordering windows (``row_number`` or a windowed ``max`` over the key) would
+send every row of a key, copies included, to one task and sort them there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LATEST = "_latest_version"
 
+_FIXED_WIDTH = (
+    T.BooleanType,
+    T.ByteType,
+    T.ShortType,
+    T.IntegerType,
+    T.LongType,
+    T.FloatType,
+    T.DoubleType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
+
+
+def _fixed_width(dtype: T.DataType) -> bool:
+    """True when a ``first`` buffer of this type fits Spark's hash aggregation (a mutable fixed-width slot)."""
+    if isinstance(dtype, T.DecimalType):
+        return dtype.precision <= 18
+    return isinstance(dtype, _FIXED_WIDTH)
+
+
+def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct value of ``keys``, where rows equal on ``keys`` are copies.
+
+    A hash aggregation with a map-side partial step; columns keep their order.
+    """
+    keys = list(keys)
+    group = keys + [f.name for f in rows.schema.fields if f.name not in keys and not _fixed_width(f.dataType)]
+    carried = [c for c in rows.columns if c not in group]
+    return rows.groupBy(*group).agg(*[F.first(c).alias(c) for c in carried]).select(*rows.columns)
+
 
 def current_versions(trips: DataFrame, key: str | Sequence[str] = "trip_id", order: str = "loaded_at") -> DataFrame:
     """Keep, per ``key`` (a column or a list of columns), the row with the greatest ``order`` value.
 
-    Rows that tie on the key and ``order`` are taken to be identical; one is kept.
+    Rows that tie on the key and ``order`` are taken to be copies; one is kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    latest = F.max(order).over(Window.partitionBy(*keys))
-    at_latest = trips.withColumn(_LATEST, latest).filter(F.col(order).eqNullSafe(F.col(_LATEST))).drop(_LATEST)
-    return at_latest.dropDuplicates([*keys, order])
+    versions = collapse_copies(trips, [*keys, order])
+    renamed = {k: f"{_LATEST}_{i}" for i, k in enumerate(keys)}
+    latest = trips.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(F.max(order).alias(_LATEST))
+    on = [versions[k].eqNullSafe(latest[renamed[k]]) for k in keys] + [versions[order].eqNullSafe(latest[_LATEST])]
+    return versions.join(latest, on, "left_semi")
 
 
 def snapshot_at(trips: DataFrame, cutoff, order: str = "loaded_at") -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators.current import current_versions
+from fareline.operators.joins import broadcast_if_small
 
 _APPLIED_SCHEMA = T.StructType(
     [
@@ -114,7 +115,7 @@ class KeyedTable:
         if not self._exists(self.batches_path):
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.schema(schema).parquet(self.batches_path)
-        return stored.join(F.broadcast(self.applied().select("batch")), "batch", "left_semi")
+        return stored.join(broadcast_if_small(self.applied().select("batch")), "batch", "left_semi")
 
     def current(self) -> DataFrame:
         """The table: per key, the committed row with the greatest ordering value."""

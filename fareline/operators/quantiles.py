@@ -14,7 +14,7 @@ in two histogram passes, both ordinary aggregations with map-side combining:
 Pass 1 holds one row per distinct integer part of the values in a group;
 pass 2 one row per distinct value inside a unit-wide bin (at most 10^scale).
 Neither grows with the number of rows. The table of chosen bins has one row
-per group and percentile, and is broadcast.
+per group and percentile, and is broadcast when its estimated size is small.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.operators.joins import broadcast_if_small
+
 
 def nearest_rank_percentiles(
     df: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]
@@ -65,7 +67,7 @@ def nearest_rank_percentiles(
     )
 
     chosen_bins = chosen.select(*keys, "_bin").distinct()
-    in_bins = binned.join(F.broadcast(chosen_bins), [*keys, "_bin"], "left_semi")
+    in_bins = binned.join(broadcast_if_small(chosen_bins), [*keys, "_bin"], "left_semi")
     hist2 = in_bins.groupBy(*keys, "_bin", "_v").agg(F.count(F.lit(1)).alias("_c2"))
     cum2 = hist2.withColumn(
         "_cum2",

@@ -62,6 +62,24 @@ def test_current_versions_keeps_latest_row_per_trip(spark):
     assert at["T3"]["fare_amount"] == Decimal("9.00")
 
 
+def test_current_versions_collapses_a_hot_group_of_copies_before_any_shuffle(spark):
+    hot = [trip("HOT", ts(2024, 1, 5, 10), "12.00")] * 300
+    rest = [trip(f"T{i}", ts(2024, 1, 5, 10) + dt.timedelta(minutes=v), f"{i}.{v}0") for i in range(200) for v in (0, 1)]
+    df = spark.createDataFrame(hot + rest, FACT_TRIPS).repartition(8)
+    cur = current_versions(df)
+    got = {r["trip_id"]: r["fare_amount"] for r in cur.collect()}
+    assert len(got) == 201 and cur.count() == 201
+    assert got["HOT"] == Decimal("12.00")
+    assert got["T7"] == Decimal("7.10")
+    plan = cur._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortAggregate" not in plan
+    # Every shuffle of trip rows is fed by a partial aggregation that combines copies first.
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "trip_id" in line:
+            assert "HashAggregate" in lines[i + 1], line
+
+
 def half_up(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
