@@ -17,9 +17,12 @@ combines rows on the map side before its shuffle:
    Each map task sends a hot group of copies on as one row.
 2. Each key's latest ``order`` is a ``max`` grouped on the key alone. It is
    two narrow columns, also combined on the map side.
-3. A left-semi join on (key, order) = (key, latest) keeps the current rows.
-   After step 1 each (key, order) pair is unique, so this join has no skewed
-   key even when one trip has many versions.
+3. An inner join on (key, order) = (key, latest) keeps the current rows; the
+   latest side has one row per key, so no row is repeated. After step 1 each
+   (key, order) pair is unique, so this join has no skewed key even when one
+   trip has many versions. A left-semi join would give the same rows, but
+   Catalyst pushes a semi join whose condition uses only grouping columns
+   below the aggregation, where the collapse would lose its map-side step.
 
 Ordering windows (``row_number`` or a windowed ``max`` over the key) would
 send every row of a key, copies included, to one task and sort them there.
@@ -77,7 +80,7 @@ def current_versions(trips: DataFrame, key: str | Sequence[str] = "trip_id", ord
     renamed = {k: f"{_LATEST}_{i}" for i, k in enumerate(keys)}
     latest = trips.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(F.max(order).alias(_LATEST))
     on = [versions[k].eqNullSafe(latest[renamed[k]]) for k in keys] + [versions[order].eqNullSafe(latest[_LATEST])]
-    return versions.join(latest, on, "left_semi")
+    return versions.join(latest, on, "inner").select(*trips.columns)
 
 
 def snapshot_at(trips: DataFrame, cutoff, order: str = "loaded_at") -> DataFrame:

@@ -71,13 +71,21 @@ def test_current_versions_collapses_a_hot_group_of_copies_before_any_shuffle(spa
     assert len(got) == 201 and cur.count() == 201
     assert got["HOT"] == Decimal("12.00")
     assert got["T7"] == Decimal("7.10")
-    plan = cur._jdf.queryExecution().executedPlan().toString()
+    # Plan it as at scale, with sort-merge joins: every shuffle of trip rows must be fed by an
+    # aggregation, so that copies are combined before they travel.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = current_versions(df).filter(F.col("distance_travelled_km") > 0).groupBy("city_id").agg(F.sum("fare_amount"))
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Window" not in plan and "SortAggregate" not in plan
-    # Every shuffle of trip rows is fed by a partial aggregation that combines copies first.
     lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if "Exchange hashpartitioning" in line and "trip_id" in line:
-            assert "HashAggregate" in lines[i + 1], line
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "trip_id" in line]
+    assert exchanges
+    for i in exchanges:
+        below = next(x for x in lines[i + 1 :] if any(op in x for op in ("HashAggregate", "Exchange", "Scan")))
+        assert "HashAggregate" in below, lines[i]
 
 
 def half_up(x: Decimal) -> Decimal:
