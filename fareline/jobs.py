@@ -262,6 +262,12 @@ def target_achievement_by_focus(spark: SparkSession, location: str) -> DataFrame
     return targets.target_achievement_by_focus(rows)
 
 
+def city_rating_target_gap(spark: SparkSession, location: str) -> DataFrame:
+    """Mean valid passenger rating per city over the whole period against the city's rating target."""
+    t = Tables(spark, location)
+    return targets.city_rating_target_gap(t.current_trips(), t.dim_city(), t.rating_targets())
+
+
 def target_coverage_gaps(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return targets.target_coverage_gaps(t.current_trips(), t.trip_targets(), t.new_passenger_targets(), t.dim_city())
@@ -293,6 +299,13 @@ def repeat_distribution_build(spark: SparkSession, location: str) -> DataFrame:
     return riders.repeat_distribution_build(t.current_trips(), t.dim_city())
 
 
+def repeat_passenger_rate_rebuilt(spark: SparkSession, location: str) -> DataFrame:
+    """Delivered against rebuilt repeat-passenger rate per city and month."""
+    t = Tables(spark, location)
+    rebuilt = riders.passenger_summary_build(t.current_trips(), t.dim_city())
+    return loyalty.repeat_passenger_rate_rebuilt(t.passenger_summary(), rebuilt, t.dim_city())
+
+
 def passenger_summary_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     rebuilt = riders.passenger_summary_build(t.current_trips(), t.dim_city())

@@ -18,6 +18,7 @@ from fareline.functions.labels import bucket_number, city_focus
 from fareline.operators.joins import broadcast_if_small, with_city
 from fareline.operators.ranking import top_bottom_k
 from fareline.plans import sql_exact as q
+from fareline.plans.riders import PASSENGER_SUMMARY_BUILD_SQL
 
 REPEAT_FOCUS_DEFAULT = "Business plus Tourism"
 BUCKETS = list(range(2, 11))
@@ -228,6 +229,42 @@ def city_focus_labels(
     return cities.select("city_id", "city_name", city_focus(F.col("city_name"), focus, default).alias("city_focus"))
 
 
+def repeat_passenger_rate_rebuilt(source: DataFrame, rebuilt: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city and month: the repeat-passenger rate of the delivered summary beside the one rebuilt from the log.
+
+    ``source`` is the delivered monthly passenger summary (copies of a city-month
+    collapse to one row); ``rebuilt`` is the same summary computed from the
+    current trips. A full outer join keeps city-months present on one side only,
+    with the other side NULL. ``rate_gap_points`` is the rebuilt rate minus the
+    delivered one. Both inputs are city-month aggregates, so the join is small.
+    """
+    src = source.groupBy("city_id", "month").agg(
+        F.max("total_passengers").alias("source_total_passengers"),
+        F.max("repeat_passengers").alias("source_repeat_passengers"),
+    )
+    reb = rebuilt.select(
+        "city_id",
+        "month",
+        F.col("total_passengers").alias("rebuilt_total_passengers"),
+        F.col("repeat_passengers").alias("rebuilt_repeat_passengers"),
+    )
+    both = with_city(src.join(reb, ["city_id", "month"], "full_outer"), cities)
+    src_rate = pct(F.col("source_repeat_passengers"), F.col("source_total_passengers")).cast("decimal(10,2)")
+    reb_rate = pct(F.col("rebuilt_repeat_passengers"), F.col("rebuilt_total_passengers")).cast("decimal(10,2)")
+    return both.select(
+        "city_id",
+        "city_name",
+        "month",
+        "source_total_passengers",
+        "source_repeat_passengers",
+        src_rate.alias("source_repeat_rate"),
+        "rebuilt_total_passengers",
+        "rebuilt_repeat_passengers",
+        reb_rate.alias("rebuilt_repeat_rate"),
+        (reb_rate - src_rate).cast("decimal(10,2)").alias("rate_gap_points"),
+    )
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------------------
 
 _S = "WITH s AS (SELECT p.*, c.city_name FROM fact_passenger_summary p JOIN dim_city c ON p.city_id = c.city_id)"
@@ -339,3 +376,17 @@ sh AS (SELECT *, {q.pct2('n', 'sum(n) OVER (PARTITION BY city_name)')} AS share
 SELECT city_name, {_PIVOT_COLUMNS}
 FROM sh GROUP BY city_name ORDER BY city_name
 """
+
+REPEAT_PASSENGER_RATE_REBUILT_SQL = f"""WITH b AS ({PASSENGER_SUMMARY_BUILD_SQL}),
+src AS (SELECT city_id, month, max(total_passengers) AS st, max(repeat_passengers) AS sr
+        FROM fact_passenger_summary GROUP BY city_id, month),
+j AS (SELECT coalesce(src.city_id, b.city_id) AS city_id, coalesce(src.month, b.month) AS month,
+             src.st, src.sr, b.total_passengers AS bt, b.repeat_passengers AS br
+      FROM src FULL OUTER JOIN b ON src.city_id = b.city_id AND src.month = b.month),
+r AS (SELECT j.*, c.city_name, {q.pct2('sr', 'st')} AS source_repeat_rate, {q.pct2('br', 'bt')} AS rebuilt_repeat_rate
+      FROM j JOIN dim_city c ON c.city_id = j.city_id)
+SELECT city_id, city_name, month, st AS source_total_passengers, sr AS source_repeat_passengers, source_repeat_rate,
+       bt AS rebuilt_total_passengers, br AS rebuilt_repeat_passengers, rebuilt_repeat_rate,
+       CAST(rebuilt_repeat_rate - source_repeat_rate AS DECIMAL(10,2)) AS rate_gap_points
+FROM r
+"""

@@ -256,6 +256,36 @@ def trip_target_periods(trip_targets: DataFrame) -> DataFrame:
     ).select("city_id", "valid_from", "valid_to", "months", "total_target_trips")
 
 
+def city_rating_target_gap(trips: DataFrame, cities: DataFrame, rating_targets: DataFrame) -> DataFrame:
+    """Per city: the mean valid passenger rating (1 to 10) over the whole period against its target.
+
+    One row per city of the city table. ``avg_passenger_rating`` is the exact
+    mean rounded to two places (NULL without rated trips), and ``rating_gap``
+    is that rounded mean minus the target, in rating points (NULL without a
+    target). The trips are reduced to one row per city before any join, so the
+    joins see a handful of rows whatever the size of the log.
+    """
+    pr = F.col("passenger_rating")
+    per_city = trips.groupBy("city_id").agg(
+        F.sum(F.when(pr.between(1, 10), pr)).alias("_sum"), F.count_if(pr.between(1, 10)).alias("rated_trips")
+    )
+    named = cities.select("city_id", "city_name")
+    rows = join_left_fill(named, per_city, "city_id", {"rated_trips": 0}).join(
+        rating_targets.select("city_id", "target_avg_passenger_rating"), "city_id", "left"
+    )
+    mean = exact_int_mean(F.col("_sum"), F.col("rated_trips")).cast("decimal(14,2)")
+    gap = (mean - F.col("target_avg_passenger_rating")).cast("decimal(14,2)")
+    return rows.select(
+        "city_id",
+        "city_name",
+        F.col("rated_trips").cast("bigint").alias("rated_trips"),
+        mean.alias("avg_passenger_rating"),
+        F.col("target_avg_passenger_rating"),
+        gap.alias("rating_gap"),
+        F.when(gap.isNull(), F.lit(None)).when(gap >= 0, F.lit("Met")).otherwise(F.lit("Missed")).alias("target_status"),
+    )
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------------------
 
 _ACTUAL = f"""WITH {q.CURRENT_TRIPS},
@@ -367,3 +397,18 @@ r AS (SELECT *, sum(st) OVER (PARTITION BY city_id ORDER BY month ROWS UNBOUNDED
 SELECT city_id, min(month) AS valid_from, max(month) AS valid_to, CAST(count(*) AS INTEGER) AS months, total_target_trips
 FROM r GROUP BY city_id, run, total_target_trips
 """
+
+CITY_RATING_TARGET_GAP_SQL = f"""WITH {q.CURRENT_TRIPS},
+r AS (SELECT city_id, sum(CASE WHEN passenger_rating BETWEEN 1 AND 10 THEN passenger_rating END) AS s,
+             count(CASE WHEN passenger_rating BETWEEN 1 AND 10 THEN 1 END) AS n
+      FROM current_trips GROUP BY city_id),
+m AS (SELECT c.city_id, c.city_name, CAST(coalesce(r.n, 0) AS BIGINT) AS rated_trips,
+             {q.dec2('r.s', 'nullif(r.n, 0)', 'DECIMAL(14,2)')} AS avg_passenger_rating, t.target_avg_passenger_rating
+      FROM dim_city c LEFT JOIN r ON r.city_id = c.city_id
+      LEFT JOIN city_target_passenger_rating t ON t.city_id = c.city_id)
+SELECT city_id, city_name, rated_trips, avg_passenger_rating, target_avg_passenger_rating,
+       CAST(avg_passenger_rating - target_avg_passenger_rating AS DECIMAL(14,2)) AS rating_gap,
+       CASE WHEN avg_passenger_rating - target_avg_passenger_rating IS NULL THEN NULL
+            WHEN avg_passenger_rating - target_avg_passenger_rating >= 0 THEN 'Met' ELSE 'Missed' END AS target_status
+FROM m
+"""

@@ -185,3 +185,44 @@ def test_rating_gap_rounds_exactly(spark, ratings, target, gap):
     row = targets.monthly_target_achievement(summary, trips, cities, goals, new_goals, rating_goal).collect()[0]
     assert row["avg_rating_pct_diff"] == Decimal(gap)  # a mean of 7.83 against 8.00 is -2.125 exactly
     assert (row["total_trips_status"], row["new_passengers_status"]) == ("Met", "Met")
+
+
+def test_rating_target_gap_counts_only_valid_ratings_and_keeps_cities_without_data(spark):
+    cities = cities_df(spark, [("AA01", "Alpha"), ("BB01", "Beta"), ("CC01", "Gamma")])
+    trips = trips_df(
+        spark,
+        [
+            ("t1", "AA01", JAN, 10, 2, 8),
+            ("t2", "AA01", JAN, 10, 2, 7),
+            ("t3", "AA01", JAN, 10, 2, 0),  # out of range: not a rating
+            ("t4", "AA01", JAN, 10, 2, None),
+            ("t5", "BB01", JAN, 10, 2, 11),  # out of range: Beta has no valid rating
+            ("t6", "ZZ99", JAN, 10, 2, 9),  # unknown city
+        ],
+    )
+    rating_targets = spark.createDataFrame(
+        [("AA01", Decimal("7.50")), ("BB01", Decimal("7.00"))], TABLES["city_target_passenger_rating"]
+    )
+    got = {r["city_id"]: r for r in targets.city_rating_target_gap(trips, cities, rating_targets).collect()}
+    assert set(got) == {"AA01", "BB01", "CC01"}
+    assert got["AA01"]["rated_trips"] == 2
+    assert got["AA01"]["avg_passenger_rating"] == Decimal("7.50")
+    assert got["AA01"]["rating_gap"] == Decimal("0.00") and got["AA01"]["target_status"] == "Met"
+    assert got["BB01"]["rated_trips"] == 0 and got["BB01"]["avg_passenger_rating"] is None
+    assert got["BB01"]["rating_gap"] is None and got["BB01"]["target_status"] is None
+    assert got["CC01"]["target_avg_passenger_rating"] is None and got["CC01"]["rating_gap"] is None
+
+
+def test_rebuilt_repeat_rate_keeps_one_sided_months_and_collapses_copies(spark):
+    cities = cities_df(spark, [("AA01", "Alpha")])
+    feb = dt.date(2024, 2, 1)
+    source = spark.createDataFrame(
+        [(JAN, "AA01", 10, 10, 0), (JAN, "AA01", 10, 10, 0), (feb, "AA01", 4, 1, 3)], TABLES["fact_passenger_summary"]
+    )
+    rebuilt = spark.createDataFrame([(feb, "AA01", 5, 1, 4), (dt.date(2024, 3, 1), "AA01", 2, 0, 2)], TABLES["fact_passenger_summary"])
+    got = {r["month"]: r for r in loyalty.repeat_passenger_rate_rebuilt(source, rebuilt, cities).collect()}
+    assert set(got) == {JAN, feb, dt.date(2024, 3, 1)}
+    assert got[JAN]["source_repeat_rate"] == Decimal("0.00") and got[JAN]["rebuilt_total_passengers"] is None
+    assert got[feb]["source_repeat_rate"] == Decimal("75.00") and got[feb]["rebuilt_repeat_rate"] == Decimal("80.00")
+    assert got[feb]["rate_gap_points"] == Decimal("5.00")
+    assert got[dt.date(2024, 3, 1)]["source_total_passengers"] is None and got[dt.date(2024, 3, 1)]["rebuilt_repeat_rate"] == Decimal("100.00")
