@@ -469,6 +469,13 @@ def trips_stream_target_progress(spark: SparkSession, location: str, out_dir: st
     return stream_jobs.target_progress(daily, t.trip_targets())
 
 
+def trips_stream_city_month_revenue(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Month-to-date trips and revenue per city, kept current from the delivery stream."""
+    t = Tables(spark, location)
+    daily = _daily_deltas(spark, "trips_stream_city_month_revenue", location, out_dir)
+    return stream_jobs.month_to_date_revenue(daily.join(t.dim_city().select("city_id"), "city_id", "left_semi"))
+
+
 # --- Batch run -------------------------------------------------------------------------------
 
 
