@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from fareline.functions.calendar import lag_days, utc_date, utc_text
 from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_diff, window_share
 from fareline.functions.labels import normalized_passenger_type
-from fareline.operators.current import current_versions, snapshot_at
+from fareline.operators.current import collapse_copies, current_versions, snapshot_at
 from fareline.operators.keyed_table import KeyedTable
 from fareline.operators.quantiles import nearest_rank_percentiles
 from fareline.operators.ranking import top_bottom_k, top_k_per_group
@@ -88,6 +88,22 @@ def test_current_versions_collapses_a_hot_group_of_copies_before_any_shuffle(spa
         assert "HashAggregate" in below, lines[i]
 
 
+def test_collapse_copies_keeps_one_row_per_key_with_nulls_and_wide_decimals(spark):
+    rows = [
+        ("a", 1, None, Decimal("12345678901234567890.5"), 2.5),
+        ("a", 1, None, Decimal("12345678901234567890.5"), 2.5),
+        ("a", 2, "x", None, None),
+        (None, 1, "y", Decimal("1.0"), 1.0),
+        (None, 1, "y", Decimal("1.0"), 1.0),
+    ]
+    df = spark.createDataFrame(rows, "k string, v int, s string, wide decimal(30,1), d double")
+    out = collapse_copies(df, ["k", "v"])
+    assert out.columns == df.columns
+    assert sorted((tuple(r) for r in out.collect()), key=str) == sorted(set(rows), key=str)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "partial_first(d" in plan
+
+
 def half_up(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
