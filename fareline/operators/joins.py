@@ -17,9 +17,11 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_size_bytes(df: DataFrame) -> int | None:
     """Optimizer's size estimate of ``df`` in bytes, or None when it is unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    # py4j returns Scala's BigInt as a Python int; older gateways hand back the JVM object.
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -15,6 +15,7 @@ from fareline.functions.calendar import lag_days, utc_date, utc_text
 from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_diff, window_share
 from fareline.functions.labels import normalized_passenger_type
 from fareline.operators.current import collapse_copies, current_versions, snapshot_at
+from fareline.operators.joins import broadcast_if_small, estimated_size_bytes
 from fareline.operators.keyed_table import KeyedTable
 from fareline.operators.quantiles import nearest_rank_percentiles
 from fareline.operators.ranking import top_bottom_k, top_k_per_group
@@ -104,6 +105,24 @@ def test_collapse_copies_keeps_one_row_per_key_with_nulls_and_wide_decimals(spar
     assert "SortAggregate" not in plan and "partial_first(d" in plan
 
 
+def test_broadcast_only_within_the_size_limit(spark):
+    fact = spark.createDataFrame([(i % 3, i) for i in range(50)], "k int, v int")
+    # A local relation carries its real size; a table of unknown size is never broadcast.
+    dim = spark.sql("SELECT * FROM VALUES (0, 'a'), (1, 'b'), (2, 'c') AS t(k, name)")
+    size = estimated_size_bytes(dim)
+    assert isinstance(size, int) and 0 < size < 10_000
+    unknown = spark.createDataFrame([(0, "a")], "k int, name string")
+    assert broadcast_if_small(unknown) is unknown
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = fact.join(broadcast_if_small(dim), "k")._jdf.queryExecution().executedPlan().toString()
+        over = fact.join(broadcast_if_small(dim, limit_bytes=size - 1), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in over and "SortMergeJoin" in over
+
+
 def half_up(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
