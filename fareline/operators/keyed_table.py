@@ -17,7 +17,7 @@ committed batches.
 The merge rule, the row with the greatest ordering value per key, is
 commutative and associative, so any set of pending batches can be applied in
 one Spark job with the same result as applying them one after the other in
-key order. The current table is computed on read (one shuffle on the key).
+key order. The current table is computed on read with the current-version plan.
 """
 
 from __future__ import annotations
