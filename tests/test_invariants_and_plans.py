@@ -121,6 +121,21 @@ def test_plan_has_no_python_no_pairs_and_no_global_window_over_trips(spark, smal
             assert any("Aggregate" in x for x in below), (name, line)
 
 
+@pytest.mark.parametrize("name", READ_ONLY_REPORTS)
+def test_windows_run_over_aggregated_rows_not_raw_trips(spark, small, name):
+    """A window partitions its input by key in one task per key, so it must never see raw trips:
+    a hot trip, rider or city would land in one task. Below every window, an aggregation comes
+    before any scan of the ride log."""
+    lines = final_plan(getattr(jobs, name)(spark, small)).splitlines()
+    for i, line in enumerate(lines):
+        if "Window [" not in line and "WindowGroupLimit" not in line:
+            continue
+        for below in subtree(lines, i):
+            if "Aggregate" in below:
+                break
+            assert not ("Scan parquet" in below and "fact_trips" in below), (name, line.strip()[:120])
+
+
 def test_fare_shares_total_one_hundred(spark, medium):
     shares = [r["trip_percentage_contribution"] for r in jobs.city_fare_summary(spark, medium).collect()]
     assert abs(sum(shares) - Decimal(100)) <= Decimal("0.01") * len(shares)
