@@ -6,8 +6,8 @@ with the latest ``loaded_at``; rows that tie on ``trip_id`` and ``loaded_at``
 are copies, so any one of them may be kept.
 
 A group of copies may hold a large share of the log, so no step may send all
-rows of one key to one task. The plan uses hash aggregations only. Each one
-combines rows on the map side before its shuffle:
+rows of one key to one task. The plan is two hash aggregations, each of which
+combines rows on the map side before its shuffle, and one join:
 
 1. Copies collapse in a grouped aggregation on the key, the order column and
    the other columns whose aggregation buffer is not fixed-width (strings).
