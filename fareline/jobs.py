@@ -262,6 +262,13 @@ def target_achievement_by_focus(spark: SparkSession, location: str) -> DataFrame
     return targets.target_achievement_by_focus(rows)
 
 
+def new_passenger_target_performance_rebuilt(spark: SparkSession, location: str) -> DataFrame:
+    """New riders rebuilt from the ride log against each monthly new-passenger target."""
+    t = Tables(spark, location)
+    rebuilt = riders.passenger_summary_build(t.current_trips(), t.dim_city())
+    return targets.new_passenger_target_performance_rebuilt(rebuilt, t.new_passenger_targets(), t.dim_city())
+
+
 def city_rating_target_gap(spark: SparkSession, location: str) -> DataFrame:
     """Mean valid passenger rating per city over the whole period against the city's rating target."""
     t = Tables(spark, location)

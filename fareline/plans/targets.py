@@ -17,6 +17,7 @@ from fareline.functions.exact import coalesce_zero, exact_int_mean, pct, pct_dif
 from fareline.functions.labels import above_below, city_focus, target_status
 from fareline.operators.joins import join_left_fill, known_city, with_city
 from fareline.plans import sql_exact as q
+from fareline.plans.riders import PASSENGER_SUMMARY_BUILD_SQL
 
 
 def monthly_actuals(trips: DataFrame) -> DataFrame:
@@ -256,6 +257,32 @@ def trip_target_periods(trip_targets: DataFrame) -> DataFrame:
     ).select("city_id", "valid_from", "valid_to", "months", "total_target_trips")
 
 
+def new_passenger_target_performance_rebuilt(rebuilt: DataFrame, new_targets: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each monthly new-passenger target of a known city: the new riders rebuilt from the log against it.
+
+    ``rebuilt`` is the passenger summary computed from the current trips
+    (``riders.passenger_summary_build``), so the comparison does not depend on
+    the delivered summary. Copies of a target row collapse to one; a target
+    month without riders counts 0. The status is ``Above Target`` only when
+    the rebuilt count is strictly above the target, and the percentage gap is
+    NULL for a zero target. Both inputs are city-month aggregates.
+    """
+    targets = known_city(new_targets, cities).groupBy("city_id", "month").agg(
+        F.max("target_new_passengers").alias("target_new_passengers")
+    )
+    actual = rebuilt.select("city_id", "month", F.col("new_passengers").alias("rebuilt_new_passengers"))
+    rows = with_city(join_left_fill(targets, actual, ["city_id", "month"], {"rebuilt_new_passengers": 0}), cities)
+    return rows.select(
+        "city_id",
+        "city_name",
+        "month",
+        "target_new_passengers",
+        F.col("rebuilt_new_passengers").cast("bigint").alias("rebuilt_new_passengers"),
+        above_below(F.col("rebuilt_new_passengers"), F.col("target_new_passengers")).alias("performance_status"),
+        pct_diff(F.col("rebuilt_new_passengers"), F.col("target_new_passengers")).cast("decimal(10,2)").alias("percentage_difference"),
+    )
+
+
 def city_rating_target_gap(trips: DataFrame, cities: DataFrame, rating_targets: DataFrame) -> DataFrame:
     """Per city: the mean valid passenger rating (1 to 10) over the whole period against its target.
 
@@ -412,3 +439,16 @@ SELECT city_id, city_name, rated_trips, avg_passenger_rating, target_avg_passeng
             WHEN avg_passenger_rating - target_avg_passenger_rating >= 0 THEN 'Met' ELSE 'Missed' END AS target_status
 FROM m
 """
+
+NEW_PASSENGER_TARGET_PERFORMANCE_REBUILT_SQL = f"""WITH b AS ({PASSENGER_SUMMARY_BUILD_SQL}),
+t AS (SELECT city_id, month, max(target_new_passengers) AS target_new_passengers
+      FROM monthly_target_new_passengers WHERE city_id IN (SELECT city_id FROM dim_city) GROUP BY 1, 2),
+j AS (SELECT t.city_id, c.city_name, t.month, t.target_new_passengers,
+             CAST(coalesce(b.new_passengers, 0) AS BIGINT) AS rebuilt_new_passengers
+      FROM t JOIN dim_city c ON c.city_id = t.city_id
+      LEFT JOIN b ON b.city_id = t.city_id AND b.month = t.month)
+SELECT city_id, city_name, month, target_new_passengers, rebuilt_new_passengers,
+       CASE WHEN rebuilt_new_passengers > target_new_passengers THEN 'Above Target' ELSE 'Below Target' END AS performance_status,
+       {q.pct_diff2('rebuilt_new_passengers', 'target_new_passengers')} AS percentage_difference
+FROM j
+"""

@@ -226,3 +226,26 @@ def test_rebuilt_repeat_rate_keeps_one_sided_months_and_collapses_copies(spark):
     assert got[feb]["source_repeat_rate"] == Decimal("75.00") and got[feb]["rebuilt_repeat_rate"] == Decimal("80.00")
     assert got[feb]["rate_gap_points"] == Decimal("5.00")
     assert got[dt.date(2024, 3, 1)]["source_total_passengers"] is None and got[dt.date(2024, 3, 1)]["rebuilt_repeat_rate"] == Decimal("100.00")
+
+
+def test_rebuilt_new_passengers_against_targets_with_copies_zero_and_missing_months(spark):
+    cities = cities_df(spark, [("AA01", "Alpha")])
+    feb, mar = dt.date(2024, 2, 1), dt.date(2024, 3, 1)
+    new_targets = spark.createDataFrame(
+        [(JAN, "AA01", 4), (JAN, "AA01", 4), (feb, "AA01", 0), (mar, "AA01", 5), (JAN, "ZZ99", 1)],
+        TABLES["monthly_target_new_passengers"],
+    )
+    rebuilt = spark.createDataFrame([(JAN, "AA01", 6, 5, 1), (feb, "AA01", 3, 2, 1)], TABLES["fact_passenger_summary"])
+    got = {r["month"]: r for r in targets.new_passenger_target_performance_rebuilt(rebuilt, new_targets, cities).collect()}
+    assert set(got) == {JAN, feb, mar}
+    assert (got[JAN]["rebuilt_new_passengers"], got[JAN]["performance_status"], got[JAN]["percentage_difference"]) == (
+        5,
+        "Above Target",
+        Decimal("25.00"),
+    )
+    assert got[feb]["performance_status"] == "Above Target" and got[feb]["percentage_difference"] is None
+    assert (got[mar]["rebuilt_new_passengers"], got[mar]["performance_status"], got[mar]["percentage_difference"]) == (
+        0,
+        "Below Target",
+        Decimal("-100.00"),
+    )
