@@ -197,3 +197,21 @@ def test_monthly_kpis_restatement_rewrites_changed_months(spark, data_root, scra
     known = t.current_trips().join(t.dim_city(), "city_id", "left_semi")
     direct = {r["city_id"]: r["count"] for r in known.groupBy("city_id").count().collect()}
     assert per_city == direct
+
+
+def test_stream_batches_drop_copies_before_the_shuffle():
+    from fareline.streaming.state import collapse_copies_in_batches
+
+    t0 = dt.datetime(2024, 1, 5, 10, tzinfo=dt.timezone.utc)
+    t1 = dt.datetime(2024, 1, 6, 9, tzinfo=dt.timezone.utc)
+    rows = [("HOT", t0, "AA01", 12)] * 500 + [("T1", t0, "AA01", 7), ("T1", t1, "BB01", 8), (None, t0, "AA01", 1), (None, t0, "AA01", 1)]
+    batch = pa.RecordBatch.from_pylist(
+        [dict(zip(["trip_id", "loaded_at", "city_id", "fare"], r)) for r in rows],
+        schema=pa.schema([("trip_id", pa.string()), ("loaded_at", pa.timestamp("us", tz="UTC")), ("city_id", pa.string()), ("fare", pa.int64())]),
+    )
+    out = [b for b in collapse_copies_in_batches(iter([batch]))]
+    got = [tuple(r.values()) for b in out for r in b.to_pylist()]
+    assert sorted(got, key=str) == sorted(set(rows), key=str)
+    assert all(b.schema == batch.schema for b in out)
+    one = pa.RecordBatch.from_pylist([dict(zip(batch.schema.names, rows[0]))], schema=batch.schema)
+    assert [b.num_rows for b in collapse_copies_in_batches(iter([one]))] == [1]
