@@ -51,6 +51,12 @@ def fare_extreme_cities(spark: SparkSession, location: str) -> DataFrame:
     return fares.fare_extreme_cities(t.current_trips(), t.dim_city())
 
 
+def city_fare_per_km_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly mean fare per km per city beside the previous calendar month's."""
+    t = Tables(spark, location)
+    return fares.city_fare_per_km_trend(t.current_trips(), t.dim_city())
+
+
 def highest_revenue_month(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return fares.highest_revenue_month(t.current_trips(), t.dim_date(), t.dim_city())

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_dec, ratio2
+from fareline.functions.calendar import month_start
+from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_dec, pct_diff_dec, ratio2
 from fareline.operators.joins import broadcast_if_small, known_city, with_city
 from fareline.operators.ranking import top_bottom_k
 from fareline.plans import sql_exact as q
@@ -56,6 +57,34 @@ def _city_fare_metrics(trips: DataFrame) -> DataFrame:
     )
 
 
+def city_fare_per_km_trend(trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per known city and month: the mean fare per km of positive-distance trips beside the previous month's.
+
+    The means use the same exact per-trip rates as ``city_fare_summary``. The
+    previous value is that of the previous calendar month, NULL when the city
+    had no such month; the change is in percent of it. Trips are aggregated to
+    one row per city and month before the window, so a window partition holds
+    one row per month.
+    """
+    kept = dist() > 0
+    per_km = F.when(kept, fare_per_km()).cast("decimal(28,6)")
+    m = known_city(trips, cities).filter(kept).groupBy("city_id", month_start(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(per_km).alias("_sum"), F.count(per_km).alias("_n")
+    )
+    m = m.select("city_id", "month", "trips", exact_mean(F.col("_sum"), F.col("_n")).cast("decimal(20,2)").alias("avg_fare_per_km"))
+    w = Window.partitionBy("city_id").orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months(F.col("month"), -1)
+    with_prev = m.withColumn("prev_avg_fare_per_km", F.when(adjacent, F.lag("avg_fare_per_km").over(w)))
+    return with_prev.select(
+        "city_id",
+        "month",
+        F.col("trips").cast("bigint").alias("trips"),
+        "avg_fare_per_km",
+        "prev_avg_fare_per_km",
+        pct_diff_dec(F.col("avg_fare_per_km"), F.col("prev_avg_fare_per_km")).cast("decimal(20,2)").alias("fare_per_km_change_pct"),
+    )
+
+
 def _fare_summary_columns(share) -> list:
     return [
         "city_name",
@@ -361,3 +390,17 @@ SELECT city_id, CAST(count(*) AS BIGINT) AS n,
        regr_r2(CAST(fare_amount AS DOUBLE), CAST(distance_travelled_km AS DOUBLE)) AS r2
 FROM k GROUP BY city_id HAVING min(distance_travelled_km) < max(distance_travelled_km)
 """
+
+CITY_FARE_PER_KM_TREND_SQL = f"""
+WITH {q.CURRENT_TRIPS},
+kept AS (
+  SELECT city_id, {q.month_start('date')} AS month, CASE WHEN fare_amount IS NOT NULL THEN {_PER_KM_UNITS} END AS per_km_u
+  FROM current_trips WHERE distance_travelled_km > 0 AND city_id IN (SELECT city_id FROM dim_city)),
+m AS (
+  SELECT city_id, month, CAST(count(*) AS BIGINT) AS trips,
+         {q.dec2('sum(per_km_u)', '(1000000 * count(per_km_u))', 'DECIMAL(20,2)')} AS avg_fare_per_km
+  FROM kept GROUP BY city_id, month)
+SELECT m.city_id, m.month, m.trips, m.avg_fare_per_km, p.avg_fare_per_km AS prev_avg_fare_per_km,
+       {q.dec2(f"(100 * ({q.cents('m.avg_fare_per_km')} - {q.cents('p.avg_fare_per_km')}))", q.cents('p.avg_fare_per_km'), 'DECIMAL(20,2)')} AS fare_per_km_change_pct
+FROM m LEFT JOIN m p ON p.city_id = m.city_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""

@@ -249,3 +249,24 @@ def test_rebuilt_new_passengers_against_targets_with_copies_zero_and_missing_mon
         "Below Target",
         Decimal("-100.00"),
     )
+
+
+def test_fare_per_km_trend_skips_gaps_and_bad_distances(spark):
+    feb = dt.date(2024, 2, 10)
+    trips = trips_df(
+        spark,
+        [
+            ("t1", "AA01", JAN, 20, 2),
+            ("t2", "AA01", JAN, 30, 0),  # zero distance: not counted
+            ("t3", "AA01", feb, 30, 2),
+            ("t4", "AA01", feb, None, 2),  # no fare: counted as a trip, no rate
+            ("t5", "AA01", dt.date(2024, 4, 1), 11, 1),
+            ("t6", "ZZ99", JAN, 10, 1),  # unknown city
+        ],
+    )
+    got = {r["month"]: r for r in fares.city_fare_per_km_trend(trips, one_city(spark)).collect()}
+    assert set(got) == {JAN, feb.replace(day=1), dt.date(2024, 4, 1)}
+    assert (got[JAN]["trips"], got[JAN]["avg_fare_per_km"], got[JAN]["prev_avg_fare_per_km"]) == (1, Decimal("10.00"), None)
+    assert got[feb.replace(day=1)]["trips"] == 2 and got[feb.replace(day=1)]["avg_fare_per_km"] == Decimal("15.00")
+    assert got[feb.replace(day=1)]["fare_per_km_change_pct"] == Decimal("50.00")
+    assert got[dt.date(2024, 4, 1)]["prev_avg_fare_per_km"] is None  # March had no trips
