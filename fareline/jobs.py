@@ -319,6 +319,12 @@ def repeat_passenger_rate_rebuilt(spark: SparkSession, location: str) -> DataFra
     return loyalty.repeat_passenger_rate_rebuilt(t.passenger_summary(), rebuilt, t.dim_city())
 
 
+def passenger_type_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Rider trips per city and month by delivered and by derived new/repeated label."""
+    t = Tables(spark, location)
+    return riders.passenger_type_mix(t.current_trips(), t.dim_city())
+
+
 def passenger_summary_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     rebuilt = riders.passenger_summary_build(t.current_trips(), t.dim_city())

@@ -121,6 +121,41 @@ def passenger_cohort_retention(trips: DataFrame, cities: DataFrame) -> DataFrame
     )
 
 
+def passenger_type_mix(trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per known city and month: rider trips by delivered label and by the label derived from rider history.
+
+    Only trips with a rider count. The derived label is the same for all of a
+    rider's trips in a month (``new`` in the rider's first month in the city),
+    so trips are counted per rider and month first, which partial aggregation
+    combines inside each input split, and the first month is a window over
+    those rider-month rows. No trip is joined back to its rider.
+    """
+    label = normalized_passenger_type(F.col("passenger_type"))
+    per_month = rider_trips(known_city(trips, cities)).groupBy("city_id", "passenger_id", "month").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(label == "new").alias("_new"),
+        F.count_if(label == "repeated").alias("_repeated"),
+    )
+    first = F.min("month").over(Window.partitionBy("city_id", "passenger_id"))
+    g = per_month.withColumn("_first", first).groupBy("city_id", "month").agg(
+        F.sum("_n").alias("trips"),
+        F.sum("_new").alias("delivered_new"),
+        F.sum("_repeated").alias("delivered_repeated"),
+        F.sum(F.when(F.col("month") == F.col("_first"), F.col("_n")).otherwise(0)).alias("derived_new"),
+    )
+    return g.select(
+        "city_id",
+        "month",
+        F.col("trips").cast("bigint").alias("trips"),
+        F.col("delivered_new").cast("bigint").alias("delivered_new"),
+        F.col("delivered_repeated").cast("bigint").alias("delivered_repeated"),
+        F.col("derived_new").cast("bigint").alias("derived_new"),
+        (F.col("trips") - F.col("derived_new")).cast("bigint").alias("derived_repeated"),
+        pct(F.col("delivered_new"), F.col("trips")).cast("decimal(10,2)").alias("delivered_new_pct"),
+        pct(F.col("derived_new"), F.col("trips")).cast("decimal(10,2)").alias("derived_new_pct"),
+    )
+
+
 def passenger_type_label_audit(trips: DataFrame) -> DataFrame:
     """Per city and month: how often the delivered new/repeated label agrees with the derived one.
 
@@ -442,3 +477,17 @@ SELECT coalesce(r.city_id, d.city_id) AS city_id, coalesce(r.month, d.month) AS
             WHEN r.city_id IS NULL THEN 'missing_in_source' ELSE 'missing_in_log' END AS status
 FROM fact_passenger_summary r FULL OUTER JOIN rebuilt d ON r.city_id = d.city_id AND r.month = d.month
 """
+
+PASSENGER_TYPE_MIX_SQL = (
+    _RIDES
+    + f"""d AS (SELECT *, min(month) OVER (PARTITION BY city_id, passenger_id) AS first_month,
+             CASE WHEN lower(trim(passenger_type)) = 'repeat' THEN 'repeated' ELSE lower(trim(passenger_type)) END AS label
+      FROM krides),
+g AS (SELECT city_id, month, count(*) AS trips, count(*) FILTER (WHERE label = 'new') AS dn,
+             count(*) FILTER (WHERE label = 'repeated') AS dr, count(*) FILTER (WHERE month = first_month) AS xn
+      FROM d GROUP BY 1, 2)
+SELECT city_id, month, CAST(trips AS BIGINT) AS trips, CAST(dn AS BIGINT) AS delivered_new, CAST(dr AS BIGINT) AS delivered_repeated,
+       CAST(xn AS BIGINT) AS derived_new, CAST(trips - xn AS BIGINT) AS derived_repeated,
+       {q.pct2('dn', 'trips')} AS delivered_new_pct, {q.pct2('xn', 'trips')} AS derived_new_pct FROM g
+"""
+)

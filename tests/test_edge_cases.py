@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from fareline.plans import demand, fares, loyalty, targets
+from fareline.plans import demand, fares, loyalty, riders, targets
 from fareline.schemas import TABLES
 
 UTC = dt.timezone.utc
@@ -270,3 +270,26 @@ def test_fare_per_km_trend_skips_gaps_and_bad_distances(spark):
     assert got[feb.replace(day=1)]["trips"] == 2 and got[feb.replace(day=1)]["avg_fare_per_km"] == Decimal("15.00")
     assert got[feb.replace(day=1)]["fare_per_km_change_pct"] == Decimal("50.00")
     assert got[dt.date(2024, 4, 1)]["prev_avg_fare_per_km"] is None  # March had no trips
+
+
+def test_passenger_type_mix_counts_delivered_and_derived_labels(spark):
+    feb = dt.date(2024, 2, 1)
+    rows = [
+        ("t1", JAN, "AA01", 7, "new"),
+        ("t2", JAN, "AA01", 7, " Repeat"),  # variant spelling of repeated
+        ("t3", feb, "AA01", 7, "repeated"),
+        ("t4", feb, "AA01", 8, None),  # missing label
+        ("t5", feb, "AA01", None, "new"),  # no rider: not counted
+        ("t6", JAN, "ZZ99", 9, "new"),  # unknown city
+    ]
+    full = [
+        (tid, day, city, rider, label, Decimal("2.00"), Decimal("10.00"), 8, 8, dt.datetime(day.year, day.month, day.day, 12, tzinfo=UTC))
+        for tid, day, city, rider, label in rows
+    ]
+    trips = spark.createDataFrame(full, TABLES["fact_trips"])
+    got = {r["month"]: r for r in riders.passenger_type_mix(trips, one_city(spark)).collect()}
+    assert set(got) == {JAN, feb}
+    jan, fb = got[JAN], got[feb]
+    assert (jan["trips"], jan["delivered_new"], jan["delivered_repeated"], jan["derived_new"], jan["derived_repeated"]) == (2, 1, 1, 2, 0)
+    assert (fb["trips"], fb["delivered_new"], fb["delivered_repeated"], fb["derived_new"], fb["derived_repeated"]) == (2, 0, 1, 1, 1)
+    assert jan["delivered_new_pct"] == Decimal("50.00") and fb["derived_new_pct"] == Decimal("50.00")
