@@ -70,6 +70,11 @@ READ_ONLY_REPORTS = [
     "trips_late_arrivals",
     "trips_quarantine",
     "weekday_weekend_demand",
+    "city_rating_target_gap",
+    "repeat_passenger_rate_rebuilt",
+    "new_passenger_target_performance_rebuilt",
+    "city_fare_per_km_trend",
+    "passenger_type_mix",
 ]
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
