@@ -276,6 +276,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
 
 
+def keep_unrepeated_text(documents: DataFrame) -> DataFrame:
+    """The documents with what is left of their texts, and ``n_chars`` to match where it is a column.
+
+    A character cut in two goes as a whole. Documents with nothing left go.
+    """
+    rows = remove_repeated_passages(documents)
+    text = F.replace(F.make_valid_utf8(F.col("remaining.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("remaining.n_spans") > 0, text).otherwise(F.col("text"))
+    rows = rows.withColumn("text", text).filter("remaining.n_spans = 0 or text <> ''")
+    if "n_chars" in documents.columns:
+        rows = rows.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return rows.select(*documents.columns)
+
+
 def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without repeated passages, as counts and a digest."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
