@@ -28,7 +28,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 UNSTABLE_CHARACTERS = (
     "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7f1\uab6c\uab6d\U00010000-\U0010ffff]"
 )
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -127,7 +127,7 @@ class BytePairs(dict):
 
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> BytePairs:
+def encoder(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
@@ -145,7 +145,7 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     """
 
     def encode(texts: list[str]) -> list[list[bytes]]:
-        return [list(map(_loaded(definition).encode, texts))]
+        return [list(map(encoder(definition).encode, texts))]
 
     return map_texts(documents, ["doc_id"], "text", "token_ids binary", encode)
 
@@ -154,7 +154,7 @@ def decode_texts(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and ``text`` of rows of packed ``token_ids``, which stay beside them."""
 
     def decode(ids: list[bytes]) -> list[list[str]]:
-        return [[_loaded(definition).decode(i or b"") for i in ids]]
+        return [[encoder(definition).decode(i or b"") for i in ids]]
 
     return map_texts(documents, ["doc_id", "token_ids"], "token_ids", "text string", decode)
 
