@@ -172,8 +172,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], dtype=np.uint64)
         return ids.view(np.int64).tolist(), [s.tobytes() for s in found]
 
+    # The chosen nodes grow with the corpus, so they are merged with the texts and never broadcast.
     texts = documents.select(F.col("doc_id").alias("first_id"), "text")
-    texts = texts.join(chosen, texts["first_id"].eqNullSafe(chosen["first_id"])).drop(texts["first_id"])
+    texts = texts.join(chosen.hint("merge"), texts["first_id"].eqNullSafe(chosen["first_id"])).drop(texts["first_id"])
     keep = ["component", "tiles", "tile", F.col("node").alias("expected")]
     known = texts.select(*keep, "text")
     known = map_texts(known, ["component", "tiles", "tile", "expected"], "text", "node long, tokens binary", tokens)
@@ -208,7 +209,7 @@ def keep_first_of_each_class(documents: DataFrame) -> DataFrame:
     names = [f"c{i}" for i in range(len(documents.columns))]
     rows = documents.toDF(*names)
     doc_id, text = names[documents.columns.index("doc_id")], names[documents.columns.index("text")]
-    kept = rows.join(first, rows[doc_id].eqNullSafe(first["doc_id"]))
+    kept = rows.join(first.hint("merge"), rows[doc_id].eqNullSafe(first["doc_id"]))
     if first.groupBy("doc_id").agg(F.sum("copies").alias("n")).filter("n > 1").isEmpty():
         return kept.select(*names).toDF(*documents.columns)
     # Repeated ids: tell the texts of one id apart by their node, and keep one row of each.

@@ -216,8 +216,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     wanted = places.distinct().join(shared, "anchor").groupBy("text_key", "first_id")
     wanted = staged(wanted.agg(F.collect_list(F.struct("anchor", "parts")).alias("wanted")))
 
+    # What grows with the corpus is merged with the texts and never broadcast, here and below.
     same_row = keyed["doc_id"].eqNullSafe(wanted["first_id"]) & (keyed["text_key"] == wanted["text_key"])
-    rows = keyed.join(wanted, same_row).select("text", wanted["text_key"], "wanted")
+    rows = keyed.join(wanted.hint("merge"), same_row).select("text", wanted["text_key"], "wanted")
     schema = "bucket long, anchor long, parts int, text_key long, start long, stop long, content binary"
     rows = rows.mapInArrow(anchored_places, schema).repartition("bucket").sortWithinPartitions("bucket")
     schema = "text_key long, `from` long, `to` long, bucket long, ranked binary"
@@ -268,7 +269,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     names = [f"c{i}" for i in range(len(documents.columns))]
     text = names[documents.columns.index("text")]
     joined_rows = documents.toDF(*names).withColumn("_key", F.xxhash64(text))
-    joined_rows = joined_rows.join(spans, F.col("_key") == F.col("_text_key"), "left")
+    joined_rows = joined_rows.join(spans.hint("merge"), F.col("_key") == F.col("_text_key"), "left")
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
     cut = F.when(F.col("spans").isNull(), F.struct(raw.alias("kept"), F.lit(0).cast("long").alias("n_spans")))
     return joined_rows.select(*names, cut.otherwise(without_spans(raw, F.col("spans"))).alias("remaining")).toDF(
