@@ -22,6 +22,14 @@ NUMERATOR = "decimal(21,0)"
 """Decimal type for integer numerators, wide enough for counts times 100."""
 
 
+MEAN_SUM = "decimal(31,13)"
+"""Decimal type for sums before a division. A sum of a wider type would leave the quotient six
+places, and rounding those again to two can go wrong (1.2349999 would become 1.24)."""
+
+AMOUNT = "decimal(20,2)"
+"""Decimal type for amounts of money before a division, narrow for the same reason."""
+
+
 def as_count(c: Column) -> Column:
     """An integer column as an exact decimal divisor."""
     return c.cast(COUNT)
@@ -49,7 +57,7 @@ def pct(part: Column, whole: Column) -> Column:
 
 def pct_dec(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded to two places, for decimal amounts."""
-    return ratio2(part * 100, whole)
+    return ratio2(part.cast(AMOUNT) * 100, whole.cast(AMOUNT))
 
 
 def pct_diff(actual: Column, target: Column) -> Column:
@@ -68,7 +76,7 @@ def exact_mean(sum_col: Column, count_col: Column) -> Column:
     ``sum_col`` is a decimal sum (fares) or an integer sum (ratings); it is
     cast to decimal when integral so the quotient keeps its fraction.
     """
-    return ratio2(sum_col, as_count(count_col))
+    return ratio2(sum_col.cast(MEAN_SUM), as_count(count_col))
 
 
 def exact_int_mean(sum_col: Column, count_col: Column) -> Column:

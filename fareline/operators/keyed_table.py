@@ -8,11 +8,10 @@ Layout under the table's root folder:
     The commit record of that batch (its key, row count and commit time),
     written only after the batch's rows.
 
-Applying a batch rewrites its own partition (dynamic partition overwrite) and
-then its commit record. Re-applying a committed batch is skipped; a batch
-whose rows were written but whose record was not (a stop in between) is
-rewritten on the next run, so no row is lost or doubled. Readers see only
-committed batches.
+Applying a batch appends the rows that it does not hold yet and then writes its
+commit record. A batch may come in parts, and a part again: stored rows are left
+out, also those of a run that stopped before the record, so no row is lost or
+doubled. Readers see only committed batches.
 
 The merge rule, the row with the greatest ordering value per key, is
 commutative and associative, so any set of pending batches can be applied in
@@ -71,27 +70,29 @@ class KeyedTable:
         return self.spark.read.schema(_APPLIED_SCHEMA).parquet(self.applied_path)
 
     def apply(self, rows: DataFrame, batch_col: str = "batch") -> int:
-        """Apply the batches in ``rows`` (labelled by string column ``batch_col``) that are not yet committed.
+        """Apply the rows of ``rows`` (labelled by string column ``batch_col``) that their batch does not hold yet.
 
-        Returns the number of batches applied by this call.
+        A batch may be delivered in parts, and a part again: rows that are stored
+        already are left out, so a repeated or interrupted call changes nothing
+        that is there. Returns the number of batches with new rows or without a
+        commit so far.
         """
         labelled = rows.withColumn("batch", F.col(batch_col).cast("string"))
         if batch_col != "batch":
             labelled = labelled.drop(batch_col)
-        pending = labelled.join(self.applied().select("batch"), "batch", "left_anti")
-        reduced = (
-            current_versions(pending, ["batch", self.key], self.order)
-            .select(*[f.name for f in self.schema.fields], "batch")
-            .persist()
-        )
+        latest = current_versions(labelled, ["batch", self.key], self.order)
+        stored = self._stored().select("batch", self.key, self.order)
+        reduced = latest.join(stored, ["batch", self.key, self.order], "left_anti")
+        reduced = reduced.select(*[f.name for f in self.schema.fields], "batch").persist()
         try:
-            counts = reduced.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).collect()
+            new = reduced.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
+            uncommitted = labelled.select("batch").distinct().join(self.applied().select("batch"), "batch", "left_anti")
+            counts = new.join(uncommitted, "batch", "full").select("batch", F.coalesce("rows", F.lit(0)).alias("rows")).collect()
             if not counts:
                 return 0
             (
-                reduced.repartition("batch")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
+                reduced.hint("rebalance", F.col("batch"))
+                .write.mode("append")
                 .partitionBy("batch")
                 .parquet(self.batches_path)
             )
@@ -109,13 +110,15 @@ class KeyedTable:
         finally:
             reduced.unpersist()
 
-    def versions(self) -> DataFrame:
-        """All stored rows of committed batches, with their ``batch`` label."""
+    def _stored(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
         if not self._exists(self.batches_path):
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(schema).parquet(self.batches_path)
-        return stored.join(broadcast_if_small(self.applied().select("batch")), "batch", "left_semi")
+        return self.spark.read.schema(schema).parquet(self.batches_path)
+
+    def versions(self) -> DataFrame:
+        """All stored rows of committed batches, with their ``batch`` label."""
+        return self._stored().join(broadcast_if_small(self.applied().select("batch")), "batch", "left_semi")
 
     def current(self) -> DataFrame:
         """The table: per key, the committed row with the greatest ordering value."""

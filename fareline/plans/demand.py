@@ -98,30 +98,21 @@ def day_type_preference(trips: DataFrame, dates: DataFrame, cities: DataFrame, t
     )
 
 
-MAX_CALENDAR_DAYS = 40_000
-"""Largest calendar (about a century of days) that the daily grid expands per city."""
-
-
 def daily_city_grid(trips: DataFrame, dates: DataFrame, cities: DataFrame) -> DataFrame:
     """Trips and revenue per known city with trips and per calendar day, 0 on days without trips.
 
-    The grid is each city's row exploded over the calendar's dates, which a
-    scalar subquery gathers into one array (one entry per calendar day); the
-    daily counts are joined onto it. The calendar's size is checked first:
-    it holds one row per day, so it is bounded by the span of the calendar,
-    not by the trips.
+    Each city with trips is expanded over the days from the calendar's first to
+    its last, of which those in the calendar are kept; the daily counts are
+    joined onto them.
     """
-    days = dates.count()
-    if days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar has {days} rows; at most {MAX_CALENDAR_DAYS} days are expanded per city")
     current = known_city(trips, cities)
     daily = current.groupBy("city_id", "date").agg(
         F.count(F.lit(1)).alias("trips"),
         F.coalesce(F.sum("fare_amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
     )
-    active = current.select("city_id").distinct()
-    calendar = dates.select(F.array_sort(F.collect_list("date"))).scalar()
-    grid = active.select("city_id", F.explode(calendar).alias("date"))
+    first, last = (dates.select(end("date")).scalar() for end in (F.min, F.max))
+    days = daily.select("city_id").distinct().select("city_id", F.explode(F.sequence(first, last)).alias("date"))
+    grid = days.join(dates.select("date"), "date", "left_semi")
     return grid.join(daily, ["city_id", "date"], "left").select(
         "city_id",
         "date",
@@ -204,7 +195,8 @@ def monthly_demand_forecast(trips: DataFrame, dates: DataFrame, cities: DataFram
 
     The model scales each city's mean trips per calendar day over the last
     ``lookback`` months before the held-out month by the held-out month's day
-    count. Nothing from the held-out month is used except its length.
+    count. A city without trips in those months is forecast from its older ones,
+    and one without any from the mean of all cities' months. Nothing from the held-out month is used except its length.
     """
     calendar_months = dates.groupBy(F.col("start_of_month").alias("month")).agg(F.count(F.lit(1)).alias("days"))
     held_out = dates.select(F.max("start_of_month")).scalar()
@@ -212,12 +204,19 @@ def monthly_demand_forecast(trips: DataFrame, dates: DataFrame, cities: DataFram
     monthly = dated.groupBy("city_id", F.col("start_of_month").alias("month")).agg(F.count(F.lit(1)).alias("trips"))
     monthly = monthly.join(broadcast_if_small(calendar_months), "month")
     actual = monthly.filter(F.col("month") == held_out).select("city_id", "month", F.col("trips").alias("actual_trips"), "days")
-    history = monthly.filter(
-        (F.col("month") < held_out) & (F.col("month") >= F.add_months(held_out, -lookback))
+    history = monthly.filter(F.col("month") < held_out)
+    recent = F.col("month") >= F.add_months(held_out, -lookback)
+    rate = history.groupBy("city_id").agg(
+        F.coalesce(
+            F.try_divide(F.sum(F.when(recent, F.col("trips"))), F.sum(F.when(recent, F.col("days")))),
+            F.sum("trips") / F.sum("days"),
+        ).alias("_per_day")
+    )
+    overall = history.select(F.try_divide(F.sum("trips"), F.sum("days"))).scalar()
+    scored = actual.join(rate, "city_id", "left").withColumn(
+        "predicted_trips", F.coalesce(F.col("_per_day"), overall) * F.col("days")
     )
-    rate = history.groupBy("city_id").agg((F.sum("trips") / F.sum("days")).alias("_per_day"))
-    scored = actual.join(rate, "city_id").withColumn("predicted_trips", F.col("_per_day") * F.col("days"))
-    return scored.filter(F.col("predicted_trips") > 0).select(
+    return scored.select(
         "city_id",
         "month",
         F.col("actual_trips").cast("bigint"),

@@ -49,7 +49,7 @@ def write_partitioned_trips(spark: SparkSession, clean: DataFrame, path: str) ->
     try:
         expected = rows.count()
         (
-            rows.repartition("city_id", "month")
+            rows.hint("rebalance", F.col("city_id"), F.col("month"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("city_id", "month")

@@ -161,7 +161,7 @@ def repeat_frequency_contribution_corrected(
 
 def _pivot_buckets(shares: DataFrame) -> DataFrame:
     cols = [
-        F.max(F.when(F.col("trip_count") == f"{b}-Trips", F.col("_share")).otherwise(0)).cast("decimal(10,2)").alias(f"{b}-Trips")
+        F.max(F.when(F.col("_bucket") == b, F.col("_share")).otherwise(0)).cast("decimal(10,2)").alias(f"{b}-Trips")
         for b in BUCKETS
     ]
     return shares.groupBy("city_name").agg(*cols).orderBy("city_name")
@@ -174,7 +174,7 @@ def repeat_frequency_pivot(distribution: DataFrame, cities: DataFrame) -> DataFr
     maximum over months; ``repeat_frequency_pivot_corrected`` sums months first.
     """
     b = bucket_number(F.col("trip_count"))
-    kept = distribution.filter(b.between(2, 10))
+    kept = distribution.withColumn("_bucket", b).filter(b.between(2, 10))
     rows = kept.withColumn(
         "_share", window_share(F.col("repeat_passenger_count"), ["city_id"])
     )
@@ -184,8 +184,8 @@ def repeat_frequency_pivot(distribution: DataFrame, cities: DataFrame) -> DataFr
 def repeat_frequency_pivot_corrected(distribution: DataFrame, cities: DataFrame) -> DataFrame:
     """One column per trip bucket 2-10: the bucket's share of the city's repeat passengers over all months."""
     b = bucket_number(F.col("trip_count"))
-    kept = with_city(distribution.filter(b.between(2, 10)), cities)
-    g = kept.groupBy("city_name", "trip_count").agg(F.sum("repeat_passenger_count").alias("_n"))
+    kept = with_city(distribution.withColumn("_bucket", b).filter(b.between(2, 10)), cities)
+    g = kept.groupBy("city_name", "_bucket").agg(F.sum("repeat_passenger_count").alias("_n"))
     shares = g.withColumn("_share", window_share(F.col("_n"), ["city_name"]))
     return _pivot_buckets(shares)
 

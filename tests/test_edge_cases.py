@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from fareline.functions import exact
 from fareline.plans import demand, fares, loyalty, riders, targets
 from fareline.schemas import TABLES
 
@@ -293,3 +295,25 @@ def test_passenger_type_mix_counts_delivered_and_derived_labels(spark):
     assert (jan["trips"], jan["delivered_new"], jan["delivered_repeated"], jan["derived_new"], jan["derived_repeated"]) == (2, 1, 1, 2, 0)
     assert (fb["trips"], fb["delivered_new"], fb["delivered_repeated"], fb["derived_new"], fb["derived_repeated"]) == (2, 0, 1, 1, 1)
     assert jan["delivered_new_pct"] == Decimal("50.00") and fb["derived_new_pct"] == Decimal("50.00")
+
+
+def test_means_and_shares_round_once_from_wide_sums(spark):
+    row = spark.sql("select cast(1.2349999 as decimal(38,7)) s, cast(123449999 as decimal(38,2)) p, cast(1000000000 as decimal(38,2)) w")
+    found = row.select(exact.exact_mean(F.col("s"), F.lit(1)), exact.pct_dec(F.col("p"), F.col("w"))).first()
+    assert [str(x) for x in found] == ["1.23", "12.34"]
+
+
+def test_pivots_place_buckets_by_their_number(spark):
+    distribution = spark.createDataFrame([("C1", "2024-01-01", "2-Trips", 1), ("C1", "2024-01-01", "3-trips", 3)], "city_id string, month string, trip_count string, repeat_passenger_count long")
+    cities = spark.createDataFrame([("C1", "One")], "city_id string, city_name string")
+    for report in (loyalty.repeat_frequency_pivot, loyalty.repeat_frequency_pivot_corrected):
+        row = report(distribution, cities).first()
+        assert (str(row["2-Trips"]), str(row["3-Trips"])) == ("25.00", "75.00")
+
+
+def test_every_city_of_the_held_out_month_is_forecast(spark):
+    dates = spark.sql("select d as date, cast(trunc(d, 'month') as date) as start_of_month from (select explode(sequence(date'2024-01-01', date'2024-06-30')) d)")
+    trips = spark.sql("select * from values ('A', date'2024-01-05'), ('A', date'2024-06-05'), ('B', date'2024-06-06') t(city_id, date)")
+    cities = spark.createDataFrame([("A", "a"), ("B", "b")], "city_id string, city_name string")
+    found = {r.city_id: r.predicted_trips for r in demand.monthly_demand_forecast(trips, dates, cities).collect()}
+    assert set(found) == {"A", "B"} and all(found.values())

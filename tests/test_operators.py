@@ -232,6 +232,14 @@ def test_keyed_table_merges_batches_once(spark, scratch):
     assert sorted(r["batch"] for r in table.applied().collect()) == ["d1", "d2", "d3"]
 
 
+def test_keyed_table_keeps_rows_that_come_later_for_a_committed_batch(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/parts", T.StructType.fromDDL("trip_id string, loaded_at timestamp, fare int"))
+    rows = {i: spark.sql(f"select 'x{i}' as trip_id, timestamp'2024-01-01 0{i}:00:00' as loaded_at, 5 as fare, 'd1' as batch") for i in (1, 2, 3)}
+    for part in (rows[1], rows[1].union(rows[2]), rows[3], rows[2]):
+        table.apply(part)
+    assert sorted(r.trip_id for r in table.versions().collect()) == ["x1", "x2", "x3"]
+
+
 def test_keyed_table_rewrites_a_batch_whose_commit_was_lost(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/trips", FACT_TRIPS)
     rows = spark.createDataFrame([trip("T1", ts(2024, 1, 5, 10), "10.00")], FACT_TRIPS).withColumn("batch", F.lit("d1"))
