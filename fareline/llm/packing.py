@@ -27,7 +27,7 @@ from fareline.llm.byte_pairs import read_definition
 
 WINDOW = 2_048
 END_ID = 1
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 700_000
 #: Open windows are joined and cut once they hold this many tokens, which bounds a task's memory.
 MAX_OPEN_TOKENS = 8_000_000
 
@@ -48,20 +48,32 @@ class WordIds(dict):
         (self.between,) = self.ids(self.BETWEEN)
 
     def ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4")
+        (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4")
 
     def __missing__(self, word: bytes) -> bytes:
         return self.ids(word).tobytes()
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self) + len(words) > REMEMBERED_WORDS:
+        """Remember the ids of ``words``; capitals and a closing mark don't need the tokenizer again."""
+        if len(self) + 2 * len(words) > REMEMBERED_WORDS:
             self.clear()
-        unseen = [w for w in words if w not in self and len(w) <= 64 and self.BETWEEN not in w]
+        parts = {w: self.split(w) for w in words if w not in self and len(w) <= 64 and self.BETWEEN not in w}
+        unseen = list({part for pair in parts.values() for part in pair if part and part not in self})
         ids = self.ids((b" " + self.BETWEEN + b" ").join(unseen))
         cuts = np.flatnonzero(ids == self.between)
         starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
         packed = ids.tobytes()
         self.update(zip(unseen, (packed[a:b] for a, b in zip(starts, ends))))
+        self.update({w: self[core] + self[mark] if mark else self[core] for w, (core, mark) in parts.items()})
+
+    @staticmethod
+    def split(word: bytes) -> tuple[bytes, bytes]:
+        """The word in small letters, without one mark after a letter, and that mark."""
+        if b"<|" in word:  # may be a special token, which is matched as it is written
+            return word, b""
+        small = word.lower()
+        return (small[:-1], small[-1:]) if small[-1] in b".,;:!?" and small[-2:-1].isalpha() else (small, b"")
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
