@@ -1,7 +1,8 @@
 """Runnable jobs: every report and pipeline as a function of a session and a table folder.
 
 Each job reads the tables under ``location`` (``<location>/<table>.parquet``)
-with their declared schemas and returns a DataFrame. Jobs that write tables
+with their declared schemas and returns a DataFrame. The reports also take the
+two catalog databases (``Databases``) as ``location``. Jobs that write tables
 put them under ``out_dir``, by default a stable folder for that job and input
 inside the session's shared checkpoint folder, so a re-run replaces its own
 earlier output.
@@ -15,10 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.keyed_table import KeyedTable
-from fareline.plans import demand, distributions, exports, fares, loyalty, quality, ratings, riders, targets
+from fareline.plans import (
+    annual,
+    demand,
+    distributions,
+    drivers,
+    exports,
+    fares,
+    loyalty,
+    quality,
+    ratings,
+    returns,
+    riders,
+    targets,
+)
 from fareline.schemas import FACT_TRIPS
 from fareline.session import job_dir
-from fareline.sources import Tables, calendar_for_trips, table_path
+from fareline.sources import Databases, Tables, calendar_for_trips, load_databases, table_path
 from fareline.functions.calendar import utc_date
 from fareline.plans import sql_exact as q
 from fareline.streaming import trips as stream_jobs
@@ -286,6 +300,13 @@ def target_coverage_gaps(spark: SparkSession, location: str) -> DataFrame:
     return targets.target_coverage_gaps(t.current_trips(), t.trip_targets(), t.new_passenger_targets(), t.dim_city())
 
 
+def city_annual_review(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return annual.city_annual_review(
+        t.current_trips(), t.dim_city(), t.dim_date(), t.passenger_summary(), t.trip_targets(), t.new_passenger_targets()
+    )
+
+
 def trip_target_periods(spark: SparkSession, location: str) -> DataFrame:
     return targets.trip_target_periods(Tables(spark, location).trip_targets())
 
@@ -363,6 +384,16 @@ def passenger_dimension_build(spark: SparkSession, location: str, out_dir: str |
     return spark.read.parquet(path)
 
 
+def passenger_return_forecast(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return returns.passenger_return_forecast(t.current_trips(), t.dim_city(), t.dim_date())
+
+
+def driver_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return drivers.driver_scorecard(t.current_trips(), t.trip_drivers(), t.dim_city(), t.rating_targets())
+
+
 def passenger_segments(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return riders.passenger_segments(t.current_trips())
@@ -379,9 +410,26 @@ def trips_load_validated(spark: SparkSession, location: str, out_dir: str | None
     return quality.read_clean(spark, clean_path)
 
 
-def trips_quarantine(spark: SparkSession, location: str) -> DataFrame:
+def trips_quarantine(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean trips and, beside them, the quarantine; return the quarantine."""
+    t = Tables(spark, location)
+    out = _out(spark, "trips_quarantine", location, out_dir)
+    _, path = quality.write_validated(spark, t.current_trips(), t.dim_city(), t.dim_date(), out)
+    return spark.read.parquet(path)
+
+
+def trips_quarantine_repair(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Move trips with a misspelt city code from the quarantine to the clean table; return the moved trips."""
     t = Tables(spark, location)
-    return quality.trips_quarantine(t.current_trips(), t.dim_city(), t.dim_date())
+    out = _out(spark, "trips_quarantine_repair", location, out_dir)
+    return quality.write_repaired(spark, t.current_trips(), t.dim_city(), t.dim_date(), out)
+
+
+def trips_version_history(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each trip with its time span to ``<out_dir>/history`` and return it."""
+    path = f"{_out(spark, 'trips_version_history', location, out_dir)}/history"
+    quality.trips_version_history(Tables(spark, location).fact_trips()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def trips_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
@@ -403,15 +451,27 @@ TRIPS_UPSERT_MERGE_SQL = f"WITH {q.CURRENT_TRIPS} SELECT * FROM current_trips\n"
 """DuckDB statement of the merged table: each trip's row with the latest loaded_at."""
 
 
+def _merge_trips(spark: SparkSession, location: str, out: str) -> KeyedTable:
+    table = KeyedTable(spark, f"{out}/trips", FACT_TRIPS)
+    batches = Tables(spark, location).fact_trips()
+    table.apply(batches.withColumn("batch", F.date_format(utc_date(F.col("loaded_at")), "yyyy-MM-dd")))
+    return table
+
+
 def trips_upsert_merge(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Merge the ride log into a keyed trips table, one batch per UTC delivery day; returns the merged table."""
-    t = Tables(spark, location)
-    table = KeyedTable(spark, f"{_out(spark, 'trips_upsert_merge', location, out_dir)}/trips", FACT_TRIPS)
-    batches = t.fact_trips().withColumn("batch", F.date_format(utc_date(F.col("loaded_at")), "yyyy-MM-dd"))
-    table.apply(batches)
+    table = _merge_trips(spark, location, _out(spark, "trips_upsert_merge", location, out_dir))
+    table.compact()
     return table.current()
 
 
+def trips_keyed_compaction(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the merged trips table as one current row per trip; returns the stored rows as they lie."""
+    table = _merge_trips(spark, location, _out(spark, "trips_keyed_compaction", location, out_dir))
+    table.compact()
+    return table.rewritten()
+
+
 def trips_partitioned_export(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean trips partitioned by city and month and return the written rows."""
     t = Tables(spark, location)
@@ -507,6 +567,8 @@ def reports_batch_run(
 ) -> DataFrame:
     """Run the reports for trips dated in [start, end] and write each result to its own folder.
 
+    Monthly tables count with every month that the period touches.
+
     The current trips are computed once and written as a table, which cuts the
     lineage; every report then reads that table. Returns one row per report:
     its name, folder and row count.
@@ -514,12 +576,13 @@ def reports_batch_run(
     t = Tables(spark, location)
     out = _out(spark, "reports_batch_run", location, out_dir)
     current = t.current_trips()
+    first_month = None if start is None else start.replace(day=1)
     summary, distribution = t.passenger_summary(), t.repeat_distribution()
     trip_targets, new_targets = t.trip_targets(), t.new_passenger_targets()
     if start is not None:
         current = current.filter(F.col("date") >= F.lit(start))
-        summary, distribution = summary.filter(F.col("month") >= F.lit(start)), distribution.filter(F.col("month") >= F.lit(start))
-        trip_targets, new_targets = trip_targets.filter(F.col("month") >= F.lit(start)), new_targets.filter(F.col("month") >= F.lit(start))
+        summary, distribution = summary.filter(F.col("month") >= F.lit(first_month)), distribution.filter(F.col("month") >= F.lit(first_month))
+        trip_targets, new_targets = trip_targets.filter(F.col("month") >= F.lit(first_month)), new_targets.filter(F.col("month") >= F.lit(first_month))
     if end is not None:
         current = current.filter(F.col("date") <= F.lit(end))
         summary, distribution = summary.filter(F.col("month") <= F.lit(end)), distribution.filter(F.col("month") <= F.lit(end))
@@ -552,3 +615,17 @@ def reports_batch_run(
         df.write.mode("overwrite").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "report string, path string, rows long")
+
+
+def reports_from_databases(
+    spark: SparkSession, location: str, out_dir: str | None = None, databases: Databases = Databases()
+) -> DataFrame:
+    """Load the delivered tables into the two databases and run the reports from there.
+
+    Returns the number of rows of each loaded table. A rerun replaces the tables and the results.
+    """
+    out = _out(spark, "reports_from_databases", location, out_dir)
+    load_databases(spark, location, databases, f"{out}/tables")
+    reports_batch_run(spark, databases, out_dir=f"{out}/reports")
+    counts = [(d, n, spark.table(f"{d}.{n}").count()) for d, n in databases.tables()]
+    return spark.createDataFrame(counts, "database_name string, table_name string, rows long")

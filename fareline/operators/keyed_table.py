@@ -2,11 +2,16 @@
 
 Layout under the table's root folder:
 
-``batches/batch=<key>/``
+``batches/<rewrites so far>/batch=<key>/``
     The rows of one applied batch, reduced to the latest version per key.
 ``applied/batch=<key>/``
     The commit record of that batch (its key, row count and commit time),
     written only after the batch's rows.
+``rewritten/<id>/``
+    The whole table as one current row per key, written by ``compact``.
+``rewrites/``
+    One record per finished rewrite, written only after its rows. Readers take
+    the newest one and merge into it the batches applied since.
 
 Applying a batch appends the rows that it does not hold yet and then writes its
 commit record. A batch may come in parts, and a part again: stored rows are left
@@ -16,12 +21,17 @@ doubled. Readers see only committed batches.
 The merge rule, the row with the greatest ordering value per key, is
 commutative and associative, so any set of pending batches can be applied in
 one Spark job with the same result as applying them one after the other in
-key order. The current table is computed on read with the current-version plan.
+key order. The current table is computed on read with the current-version plan;
+after a rewrite it is read as it lies.
+
+One writer at a time. Folders of earlier rewrites and their batches stay for
+readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +48,18 @@ _APPLIED_SCHEMA = T.StructType(
     ]
 )
 
+_REWRITE_SCHEMA = T.StructType(
+    [
+        T.StructField("number", T.IntegerType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
 
 class KeyedTable:
     """Merge-on-read table of rows with schema ``schema``, keyed by ``key`` and versioned by ``order``."""
@@ -51,7 +73,8 @@ class KeyedTable:
 
     @property
     def batches_path(self) -> str:
-        return f"{self.root}/batches"
+        """Folder of the batches applied since the last rewrite."""
+        return f"{self.root}/batches/{self._last_rewrite()[0]}"
 
     @property
     def applied_path(self) -> str:
@@ -63,6 +86,35 @@ class KeyedTable:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def _last_rewrite(self) -> tuple[int, str | None]:
+        """Number and folder name of the newest finished rewrite; 0 and None before the first."""
+        path = f"{self.root}/rewrites"
+        if not self._exists(path):
+            return 0, None
+        last = self.spark.read.schema(_REWRITE_SCHEMA).parquet(path).orderBy(F.desc("number")).first()
+        return (last["number"], last["folder"]) if last else (0, None)
+
+    def rewritten(self) -> DataFrame:
+        """The rows of the last rewrite as they lie, one per key; empty before the first."""
+        _, folder = self._last_rewrite()
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/rewritten/{folder}")
+
+    def compact(self) -> None:
+        """Rewrite the table as one current row per key, so that reads need no merging.
+
+        The record of applied batches stays. A stop before the rewrite's own record
+        leaves the old state in force. Without batches since the last rewrite, nothing happens.
+        """
+        number, _ = self._last_rewrite()
+        if not self._exists(f"{self.root}/batches/{number}"):
+            return
+        folder = uuid.uuid4().hex
+        self.current().write.parquet(f"{self.root}/rewritten/{folder}")
+        record = self.spark.createDataFrame([(number + 1, folder, _now())], _REWRITE_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/rewrites")
+
     def applied(self) -> DataFrame:
         """Commit records of the applied batches."""
         if not self._exists(self.applied_path):
@@ -83,6 +135,8 @@ class KeyedTable:
         latest = current_versions(labelled, ["batch", self.key], self.order)
         stored = self._stored().select("batch", self.key, self.order)
         reduced = latest.join(stored, ["batch", self.key, self.order], "left_anti")
+        kept = self.rewritten().select(F.col(self.key).alias("_key"), F.col(self.order).alias("_order"))
+        reduced = reduced.join(kept, (F.col(self.key) == F.col("_key")) & (F.col("_order") >= F.col(self.order)), "left_anti")
         reduced = reduced.select(*[f.name for f in self.schema.fields], "batch").persist()
         try:
             new = reduced.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
@@ -96,7 +150,7 @@ class KeyedTable:
                 .partitionBy("batch")
                 .parquet(self.batches_path)
             )
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            now = _now()
             records = self.spark.createDataFrame(
                 [(int(r["rows"]), now, r["batch"]) for r in counts], _APPLIED_SCHEMA
             )
@@ -112,14 +166,17 @@ class KeyedTable:
 
     def _stored(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
-        if not self._exists(self.batches_path):
+        path = self.batches_path
+        if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.batches_path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def versions(self) -> DataFrame:
-        """All stored rows of committed batches, with their ``batch`` label."""
+        """The rows of committed batches since the last rewrite, with their ``batch`` label."""
         return self._stored().join(broadcast_if_small(self.applied().select("batch")), "batch", "left_semi")
 
     def current(self) -> DataFrame:
         """The table: per key, the committed row with the greatest ordering value."""
-        return current_versions(self.versions().drop("batch"), self.key, self.order)
+        if not self._exists(self.batches_path):
+            return self.rewritten()
+        return current_versions(self.rewritten().unionByName(self.versions().drop("batch")), self.key, self.order)

@@ -8,12 +8,15 @@ rows are two projections of that one annotated table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.calendar import lag_days, month_start, utc_text
 from fareline.functions.exact import pct
 from fareline.functions.labels import normalized_passenger_type
+from fareline.operators.current import collapse_copies
 from fareline.operators.joins import broadcast_if_small
 from fareline.plans import sql_exact as q
 from fareline.schemas import FACT_TRIPS, TRIP_COLUMNS
@@ -65,6 +68,61 @@ def trips_quarantine(trips: DataFrame, cities: DataFrame, dates: DataFrame) -> D
     return quarantine_rows(annotate_trip_rules(trips, cities, dates))
 
 
+def _bare_code(code):
+    """A city code without blanks, tabs and line breaks at its ends, a-z read as A-Z."""
+    return F.translate(F.btrim(code, F.lit(" \t\r\n")), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def repaired_trips(annotated: DataFrame, cities: DataFrame) -> DataFrame:
+    """Trips whose only fault is a city code that differs from one known code in case or surrounding blanks.
+
+    They come as clean trips under the known code, with the delivered one in ``delivered_city_id``.
+    A code that fits several cities is not repaired.
+    """
+    codes = cities.groupBy(_bare_code(F.col("city_id")).alias("_bare")).agg(
+        F.min("city_id").alias("_known"), F.count_distinct("city_id").alias("_cities")
+    )
+    codes = codes.filter(F.col("_cities") == 1).select("_bare", "_known")
+    faulty = annotated.filter((F.size("reasons") == 1) & (F.col("reasons")[0] == "unknown_city"))
+    found = faulty.withColumn("_bare", _bare_code(F.col("city_id"))).join(broadcast_if_small(codes), "_bare")
+    values = {"city_id": F.col("_known"), "passenger_type": normalized_passenger_type(F.col("passenger_type"))}
+    columns = [values.get(c, F.col(c)).alias(c) for c in TRIP_COLUMNS]
+    return found.select(columns[0], F.col("city_id").alias("delivered_city_id"), *columns[1:])
+
+
+def write_repaired(spark, trips: DataFrame, cities: DataFrame, dates: DataFrame, out_dir: str) -> DataFrame:
+    """Write the clean trips with the repaired ones among them, and the quarantine without them.
+
+    Returns the repaired trips, which have a table of their own. All three replace earlier output.
+    """
+    annotated = annotate_trip_rules(trips, cities, dates)
+    path = f"{out_dir}/trips_repaired"
+    repaired_trips(annotated, cities).write.mode("overwrite").parquet(path)
+    repaired = spark.read.parquet(path)
+    clean = clean_trips(annotated).unionByName(repaired.drop("delivered_city_id"))
+    clean.write.mode("overwrite").parquet(f"{out_dir}/trips_clean")
+    left = quarantine_rows(annotated).join(repaired.select("trip_id"), "trip_id", "left_anti")
+    left.write.mode("overwrite").parquet(f"{out_dir}/trips_quarantine")
+    return repaired
+
+
+def trips_version_history(raw_trips: DataFrame) -> DataFrame:
+    """Every version of each trip with the time span in which it was the current one.
+
+    Copies collapse before the window, so its partitions hold a trip's distinct versions only.
+    """
+    versions = collapse_copies(raw_trips, ["trip_id", "loaded_at"])
+    w = Window.partitionBy("trip_id").orderBy("loaded_at")
+    return versions.select(
+        "trip_id",
+        F.row_number().over(w).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(w).alias("valid_to"),
+        F.lead("loaded_at").over(w).isNull().alias("is_current"),
+        *[c for c in TRIP_COLUMNS if c not in ("trip_id", "loaded_at")],
+    )
+
+
 def write_validated(spark, trips: DataFrame, cities: DataFrame, dates: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the clean trips and the quarantine under ``out_dir``, replacing earlier output.
 
@@ -291,3 +349,23 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     for f in FACT_TRIPS.fields
 )
 """One SELECT per column of the ride log, in the declared column order."""
+
+TRIPS_QUARANTINE_REPAIR_SQL = f"""WITH {q.CURRENT_TRIPS},
+k AS (SELECT upper(trim(city_id, ' ' || chr(9) || chr(10) || chr(13))) AS bare, min(city_id) AS known
+      FROM dim_city GROUP BY 1 HAVING count(*) = 1)
+SELECT trip_id, city_id AS delivered_city_id, date, known AS city_id, passenger_id,
+       CASE WHEN lower(trim(passenger_type)) = 'repeat' THEN 'repeated' ELSE lower(trim(passenger_type)) END AS passenger_type,
+       distance_travelled_km, fare_amount, passenger_rating, driver_rating, loaded_at
+FROM current_trips JOIN k ON upper(trim(city_id, ' ' || chr(9) || chr(10) || chr(13))) = bare
+WHERE city_id NOT IN (SELECT city_id FROM dim_city) AND date IN (SELECT date FROM dim_date)
+  AND coalesce(distance_travelled_km, 0) >= 0 AND coalesce(fare_amount, 0) >= 0
+  AND coalesce(passenger_rating, 1) BETWEEN 1 AND 10 AND coalesce(driver_rating, 1) BETWEEN 1 AND 10
+"""
+
+TRIPS_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT * FROM fact_trips QUALIFY row_number() OVER (PARTITION BY trip_id, loaded_at) = 1)
+SELECT trip_id, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to, lead(loaded_at) OVER w IS NULL AS is_current,
+       date, city_id, passenger_id, passenger_type, distance_travelled_km, fare_amount, passenger_rating, driver_rating
+FROM v WINDOW w AS (PARTITION BY trip_id ORDER BY loaded_at)
+"""

@@ -25,6 +25,14 @@ FACT_TRIPS = T.StructType(
     ]
 )
 
+TRIP_DRIVERS = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("assignment_no", T.IntegerType()),
+        T.StructField("driver_id", T.LongType()),
+    ]
+)
+
 DIM_CITY = T.StructType(
     [
         T.StructField("city_id", T.StringType()),
@@ -86,6 +94,7 @@ CITY_TARGET_PASSENGER_RATING = T.StructType(
 # Table name -> schema, for every table the library reads.
 TABLES: dict[str, T.StructType] = {
     "fact_trips": FACT_TRIPS,
+    "trip_drivers": TRIP_DRIVERS,
     "dim_city": DIM_CITY,
     "dim_date": DIM_DATE,
     "fact_passenger_summary": FACT_PASSENGER_SUMMARY,

@@ -55,19 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
     raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a folder, returning the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/rdd")
-    return base
-
-
-def job_dir(spark: SparkSession, job: str, location: str) -> str:
+def job_dir(spark: SparkSession, job: str, location: object) -> str:
     """A stable folder for the outputs of ``job`` run on the tables at ``location``.
 
     The same job on the same input always gets the same folder, so re-running
     replaces its earlier output instead of adding to it.
     """
-    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(str(location).rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/fareline/{job}/{digest}"

@@ -53,6 +53,6 @@ def duck_for(location: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of ``location``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (n for n in TABLES if Path(location, f"{n}.parquet").exists()):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con

@@ -138,3 +138,12 @@ def test_rider_segments_cover_every_rider_once(spark, data_sets):
     # The most frequent riders are not spread over every segment.
     heavy = seg.orderBy(F.col("trips").desc()).limit(5).select("segment").distinct().count()
     assert heavy < 4
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1"])
+def test_return_forecast_beats_the_overall_rate(spark, data_root, data_set):
+    rows = jobs.passenger_return_forecast(spark, str(data_root / data_set))
+    miss = F.pow(F.col("return_probability") - F.col("returned").cast("int"), 2)
+    got = rows.agg(F.avg(F.col("returned").cast("int")).alias("s"), F.avg(miss).alias("miss"), F.count("*").alias("n")).first()
+    assert got.n == rows.select("passenger_id", "city_id").distinct().count()
+    assert got.miss <= 0.95 * got.s * (1 - got.s)

@@ -251,6 +251,34 @@ def test_keyed_table_rewrites_a_batch_whose_commit_was_lost(spark, scratch):
     assert table.current().count() == 1
 
 
+def test_keyed_table_rewrite_keeps_the_table_and_takes_later_batches(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/trips", T.StructType.fromDDL("trip_id string, loaded_at timestamp, fare int"))
+
+    def batch(label, *rows):
+        values = ", ".join(f"('{t}', timestamp'2024-01-01 0{hour}:00:00', {fare}, '{label}')" for t, hour, fare in rows)
+        return spark.sql(f"select * from values {values} as v(trip_id, loaded_at, fare, batch)")
+
+    def fares(df):
+        return sorted((r.trip_id, r.fare) for r in df.collect())
+
+    first = batch("d1", ("x1", 1, 5), ("x2", 1, 6))
+    table.apply(first)
+    table.apply(batch("d2", ("x1", 2, 7)))
+    before = fares(table.current())
+    for _ in range(2):  # rewriting again changes nothing
+        table.compact()
+        assert fares(table.current()) == fares(table.rewritten()) == before == [("x1", 7), ("x2", 6)]
+    assert table.apply(first) == 0
+    assert table.apply(batch("d1", ("x3", 1, 8), ("x2", 3, 9))) == 1  # late rows of an applied batch
+    assert fares(table.current()) == [("x1", 7), ("x2", 9), ("x3", 8)]
+    # A stop midway: the rows of a rewrite are there, its record is not.
+    table.current().limit(1).write.parquet(f"{scratch}/trips/rewritten/unfinished")
+    assert fares(table.current()) == [("x1", 7), ("x2", 9), ("x3", 8)]
+    table.compact()
+    assert fares(table.rewritten()) == [("x1", 7), ("x2", 9), ("x3", 8)]
+    assert sorted(r.batch for r in table.applied().collect()) == ["d1", "d2"]
+
+
 def test_empty_batches_leave_the_table_empty(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/trips", FACT_TRIPS)
     empty = spark.createDataFrame([], FACT_TRIPS).withColumn("batch", F.lit("d1"))

@@ -21,7 +21,7 @@ from compare import assert_same_rows
 from conftest import duck_for
 from fareline import jobs
 from fareline.operators.current import current_versions
-from fareline.sources import Tables
+from fareline.sources import Databases, Tables
 from fareline.streaming import trips as stream_jobs
 
 UTC = dt.timezone.utc
@@ -215,3 +215,27 @@ def test_stream_batches_drop_copies_before_the_shuffle():
     assert all(b.schema == batch.schema for b in out)
     one = pa.RecordBatch.from_pylist([dict(zip(batch.schema.names, rows[0]))], schema=batch.schema)
     assert [b.num_rows for b in collapse_copies_in_batches(iter([one]))] == [1]
+
+
+def test_reports_are_the_same_from_databases_and_files(spark, data_root, scratch):
+    location, databases = str(data_root / "sf0.001"), Databases("trips_test_db", "targets_test_db")
+    for _ in range(2):  # a rerun replaces the tables
+        loaded = jobs.reports_from_databases(spark, location, f"{scratch}/out", databases).collect()
+        assert {r.table_name: r.rows for r in loaded} == {
+            name: spark.read.parquet(f"{location}/{name}.parquet").count() for _, name in databases.tables()
+        }
+    for report in (jobs.monthly_trip_target_performance, jobs.city_annual_review):
+        assert sorted(map(tuple, report(spark, databases).collect())) == sorted(map(tuple, report(spark, location).collect()))
+
+
+def test_batch_run_keeps_the_targets_of_a_month_entered_midway(spark, data_root, scratch):
+    jobs.reports_batch_run(spark, str(data_root / "sf0.001"), scratch, start=dt.date(2024, 3, 15), end=dt.date(2024, 4, 30))
+    months = spark.read.parquet(f"{scratch}/monthly_trip_target_performance").select("month_name").distinct().collect()
+    assert {r.month_name for r in months} == {"March", "April"}
+
+
+def test_repaired_trips_leave_the_quarantine(spark, data_root, scratch):
+    repaired = {r.trip_id for r in jobs.trips_quarantine_repair(spark, str(data_root / "sf0.01"), scratch).collect()}
+    clean = [r.trip_id for r in spark.read.parquet(f"{scratch}/trips_clean").select("trip_id").collect()]
+    held = {r.trip_id for r in spark.read.parquet(f"{scratch}/trips_quarantine").select("trip_id").collect()}
+    assert repaired and repaired <= set(clean) and len(clean) == len(set(clean)) and not held & set(clean)
