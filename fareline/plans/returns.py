@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.calendar import month_start
+from fareline.functions.calendar import month_number, month_start
 from fareline.operators.joins import broadcast_if_small, known_city
 
 PRIOR_RIDERS = 20
@@ -24,7 +24,7 @@ def passenger_return_forecast(trips: DataFrame, cities: DataFrame, dates: DataFr
     known = known_city(trips, cities).filter(F.col("passenger_id").isNotNull())
     held_out = F.lit(last).cast("date")
     rides = known.groupBy("passenger_id", "city_id", month_start(F.col("date")).alias("month")).agg(F.count(F.lit(1)).alias("trips"))
-    rides = rides.filter(F.col("month") <= held_out).withColumn("_n", F.year("month") * 12 + F.month("month"))
+    rides = rides.filter(F.col("month") <= held_out).withColumn("_n", F.year("month") * 12 + month_number(F.col("month")))
     rider = Window.partitionBy("passenger_id", "city_id").orderBy("_n")
     seen = rides.select(
         "passenger_id",

@@ -34,13 +34,14 @@ def rider_months(trips: DataFrame) -> DataFrame:
 def passenger_type_derived(trips: DataFrame) -> DataFrame:
     """Each trip with a rider labelled ``new`` in the rider's first month in its city, ``repeated`` after.
 
-    The first months are a per-rider aggregate joined back to the trips on
-    (city_id, passenger_id); adaptive execution splits the shared account's
-    oversized join partition across tasks.
+    The first months are a per-rider aggregate joined back to the trips. The join key is one
+    struct, not the aggregate's own columns, so both sides are shuffled for the join; only
+    then does adaptive execution split a shared account's trips over several tasks.
     """
-    rides = rider_trips(trips)
+    rides = rider_trips(trips).withColumn("_rider", F.struct("city_id", "passenger_id"))
     first = rides.groupBy("city_id", "passenger_id").agg(F.min("month").alias("first_month"))
-    labelled = rides.join(first, ["city_id", "passenger_id"])
+    first = first.select(F.struct("city_id", "passenger_id").alias("_rider"), "first_month")
+    labelled = rides.join(first, "_rider")
     return labelled.select(
         "trip_id",
         "city_id",

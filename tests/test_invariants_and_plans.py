@@ -188,3 +188,31 @@ def test_repartitioning_the_input_changes_nothing(spark, medium):
         lambda x: loyalty.repeat_passenger_rate(t.passenger_summary(), cities),
     ):
         assert sorted(map(tuple, build(trips).collect())) == sorted(map(tuple, build(again).collect()))
+
+
+def test_trips_of_a_shared_account_are_split_over_tasks(spark):
+    """Half of all trips belong to one rider, yet no task joins them alone."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+    }
+    trips = spark.range(0, 400_000, 1, 8).selectExpr(
+        "cast(id as string) as trip_id",
+        "'AA01' as city_id",
+        "if(id % 2 = 0, 0, id) as passenger_id",
+        "date_add(date'2024-01-01', cast(id % 90 as int)) as date",
+        "'new' as passenger_type",
+    )
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = riders.passenger_type_derived(trips)
+        plan = final_plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
