@@ -499,7 +499,9 @@ def monthly_kpis_late_restatement(
     changed = exports.late_restatement(t.fact_trips(), t.dim_city(), cutoff)
     path = f"{_out(spark, 'monthly_city_kpis', location, out_dir)}/kpis"
     months = changed.select("month").distinct()
-    fresh = exports.monthly_city_kpis(t.current_trips(), t.dim_city()).join(months, "month", "left_semi")
+    kpis = exports.monthly_city_kpis(t.current_trips(), t.dim_city())
+    # A month whose last trips moved elsewhere gets a row without trips, which replaces its old ones.
+    fresh = months.join(kpis, "month", "left").fillna(0, ["trips"]).select(*kpis.columns)
     exports.write_monthly_table(fresh, path)
     return changed
 

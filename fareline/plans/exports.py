@@ -128,7 +128,7 @@ def write_monthly_table(df: DataFrame, path: str) -> None:
 
 
 def read_monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
-    """Read a KPI table written by ``write_monthly_table``."""
+    """Read a KPI table written by ``write_monthly_table``; rows without trips mark emptied months."""
     schema = T.StructType(
         [
             T.StructField("city_id", T.StringType()),
@@ -142,7 +142,7 @@ def read_monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("month", T.DateType()),
         ]
     )
-    return spark.read.schema(schema).parquet(path).select(*KPI_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*KPI_COLUMNS).filter(F.col("trips") > 0)
 
 
 def _monthly_trips_revenue(current: DataFrame) -> DataFrame:

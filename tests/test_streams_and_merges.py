@@ -21,6 +21,7 @@ from compare import assert_same_rows
 from conftest import duck_for
 from fareline import jobs
 from fareline.operators.current import current_versions
+from fareline.plans import exports
 from fareline.sources import Databases, Tables
 from fareline.streaming import trips as stream_jobs
 
@@ -239,3 +240,14 @@ def test_repaired_trips_leave_the_quarantine(spark, data_root, scratch):
     clean = [r.trip_id for r in spark.read.parquet(f"{scratch}/trips_clean").select("trip_id").collect()]
     held = {r.trip_id for r in spark.read.parquet(f"{scratch}/trips_quarantine").select("trip_id").collect()}
     assert repaired and repaired <= set(clean) and len(clean) == len(set(clean)) and not held & set(clean)
+
+
+def test_a_month_left_without_trips_leaves_the_kpi_table(spark, dims, scratch):
+    log = dims / "fact_trips.parquet"
+    early, late = dt.datetime(2024, 2, 10, 9, tzinfo=UTC), dt.datetime(2024, 6, 2, 9, tzinfo=UTC)
+    write_files(log, [[row("T1", D1, early, "5.00"), row("T2", D3, early, "6.00")]])
+    assert {r.month for r in jobs.monthly_city_kpis(spark, str(dims), f"{scratch}/kpis").collect()} == {D1, D3.replace(day=1)}
+    write_files(log, [[row("T2", D2, late, "6.00")]])  # the only trip of February was in January
+    jobs.monthly_kpis_late_restatement(spark, str(dims), out_dir=f"{scratch}/kpis").collect()
+    kept = exports.read_monthly_kpis(spark, f"{scratch}/kpis/kpis").collect()
+    assert [(r.month, r.trips) for r in kept] == [(D1, 2)]
