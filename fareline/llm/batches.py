@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 << 20
+#: For work whose arrays take many times the bytes that they are made from.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -26,6 +28,12 @@ def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> I
         start = end
 
 
+def small_slices(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about ``SMALL_SLICE_BYTES`` of ``content``, or one longer row."""
+    for batch in batches:
+        yield from text_slices(batch, content, SMALL_SLICE_BYTES)
+
+
 def map_texts(
     rows: DataFrame,
     keep: Sequence[str],

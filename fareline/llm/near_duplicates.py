@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.batches import map_texts
+from fareline.llm.batches import map_texts, small_slices
 from fareline.llm.shingles import shingle_set
 from fareline.llm.staging import components, staged, whole_groups
 
@@ -106,7 +106,7 @@ def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Two nodes of one tile are compared in that tile's pair with itself only.
     """
-    for table in whole_groups(batches, "pair"):
+    for table in whole_groups(small_slices(batches, "tokens"), "pair"):
         table = table.sort_by([("pair", "ascending"), ("node", "ascending")])
         pair, node, tile = (table[c].to_numpy() for c in ("pair", "node", "tile"))
         keep = np.r_[True, (pair[1:] != pair[:-1]) | (node[1:] != node[:-1])]  # copies of one text

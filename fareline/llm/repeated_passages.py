@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.batches import map_texts, text_slices
+from fareline.llm.batches import map_texts, small_slices
 from fareline.llm.staging import staged, whole_groups
 
 ANCHOR_BYTES = 50
@@ -120,32 +120,31 @@ def anchored_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """
     names = ["bucket", "anchor", "parts", "text_key", "start", "stop", "content"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            rows: list[tuple] = []
-            for text, key, wanted in zip(*(part.column(c).to_pylist() for c in ("text", "text_key", "wanted"))):
-                raw = text.encode()
-                ranks = anchor_ranks(np.frombuffer(raw, dtype=np.uint8))
-                places, first, last = anchors(ranks)
-                names_of = ranks[places].view(np.int64).tolist()
-                parts = {w["anchor"]: w["parts"] for w in wanted}
-                if len(set(names_of)) < len(names_of):
-                    starts = np.arange(len(raw) - PASSAGE_BYTES + 1)
-                    again, full = repeated_starts(ranks, starts)
-                    for _, begin, end, *_ in zip(*(c.to_pylist() for c in runs(np.full(again.sum(), key), starts[again]).columns)):
-                        rows.append((begin, 0, 1, key, begin, end, None))
-                    fresh = np.zeros(len(starts) + 1, dtype=np.int64)
-                    fresh[np.unique(full, return_index=True)[1] + 1] = 1
-                    fresh = np.cumsum(fresh)
-                    new = fresh[last + 1] > fresh[first]
-                else:
-                    new = np.ones(len(places), dtype=bool)
-                for anchor, begin, end, is_new in zip(names_of, first.tolist(), last.tolist(), new.tolist()):
-                    if is_new and anchor in parts:
-                        bucket = anchor ^ (key % parts[anchor])
-                        rows.append((bucket, anchor, parts[anchor], key, begin, end, raw[begin : end + PASSAGE_BYTES]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
+    for part in small_slices(batches, "text"):
+        rows: list[tuple] = []
+        for text, key, wanted in zip(*(part.column(c).to_pylist() for c in ("text", "text_key", "wanted"))):
+            raw = text.encode()
+            ranks = anchor_ranks(np.frombuffer(raw, dtype=np.uint8))
+            places, first, last = anchors(ranks)
+            names_of = ranks[places].view(np.int64).tolist()
+            parts = {w["anchor"]: w["parts"] for w in wanted}
+            if len(set(names_of)) < len(names_of):
+                starts = np.arange(len(raw) - PASSAGE_BYTES + 1)
+                again, full = repeated_starts(ranks, starts)
+                for _, begin, end, *_ in zip(*(c.to_pylist() for c in runs(np.full(again.sum(), key), starts[again]).columns)):
+                    rows.append((begin, 0, 1, key, begin, end, None))
+                fresh = np.zeros(len(starts) + 1, dtype=np.int64)
+                fresh[np.unique(full, return_index=True)[1] + 1] = 1
+                fresh = np.cumsum(fresh)
+                new = fresh[last + 1] > fresh[first]
+            else:
+                new = np.ones(len(places), dtype=bool)
+            for anchor, begin, end, is_new in zip(names_of, first.tolist(), last.tolist(), new.tolist()):
+                if is_new and anchor in parts:
+                    bucket = anchor ^ (key % parts[anchor])
+                    rows.append((bucket, anchor, parts[anchor], key, begin, end, raw[begin : end + PASSAGE_BYTES]))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
 
 
 def compare_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +152,7 @@ def compare_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     For an anchor in several parts, the distinct ranks of a part follow, dealt to new buckets.
     """
-    for table in whole_groups(batches, "bucket"):
+    for table in whole_groups(small_slices(batches, "content"), "bucket"):
         local = table.filter(table["content"].is_null()).combine_chunks()
         if local.num_rows:
             empty = [pa.nulls(local.num_rows, pa.int64()), pa.nulls(local.num_rows, pa.binary())]
@@ -191,7 +190,7 @@ def compare_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes covered by strings that are unique in their part but not across the parts."""
-    for table in whole_groups(batches, "bucket"):
+    for table in whole_groups(small_slices(batches, "ranked"), "bucket"):
         ranked = np.frombuffer(b"".join(table["ranked"].to_pylist()), dtype=RANKED)
         ranked = ranked[recurring(ranked["rank"]) & ~ranked["found"]]
         ranked = ranked[np.lexsort((ranked["start"], ranked["text_key"]))]
