@@ -2,8 +2,8 @@
 
 1. Documents with equal sets are one node, so copies cost nothing further.
 2. Chosen-path join: each run splits the nodes into buckets by tokens sampled from their sets,
-   and splits a large bucket again by further tokens. Pairs in small buckets are compared on a
-   sample of their tokens. The runs repeat until the target recall is reached.
+   and splits a large bucket again by further tokens. Pairs in small buckets are compared on
+   their samples. The runs repeat until the target recall is reached.
 3. The nodes that these rough links connect are compared exactly, each group in tiles, which
    gives the number of links of every node and the classes that true links connect.
 """
@@ -25,46 +25,76 @@ from fareline.llm.staging import components, staged, whole_groups
 
 SIMILARITY = 0.8
 TARGET_RECALL = 0.9995
-#: The chance that one run puts a pair of the least similarity into one small bucket, at least.
-RUN_RECALL = 0.5
-SAMPLE = 32
-#: Tokens that a set is expected to be split on at each level: 1 / similarity.
+#: Places of a sample. Each holds the token that is smallest by a hash function of its own, so two
+#: sets agree in a place with a chance of their similarity.
+SAMPLE = 64
+FACTORS = np.random.default_rng(8).integers(2**63, size=(SAMPLE, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Places that a bucket is split on at each level, on average: 1 / similarity, and at least one.
 BRANCHES = 1 / SIMILARITY
 SMALL_BUCKET = 32
 MAX_LEVELS = 6
 TILE = 256
 
 
+def token_sample(tokens: np.ndarray) -> np.ndarray:
+    """The last 32 bits of the smallest product of a token with each factor; nothing without tokens."""
+    if not len(tokens):
+        return np.zeros(0, dtype=np.int32)
+    least = [(tokens[i : i + 1_024] * FACTORS).min(axis=1) for i in range(0, len(tokens), 1_024)]
+    return np.min(least, axis=0).astype(np.uint32).view(np.int32)
+
+
 def set_rows(texts: list[str]) -> tuple[list[int], list[np.ndarray]]:
-    """The node and the token sample of each text; the sample is the smallest hashes of its set."""
+    """The node and the token sample of each text."""
     sets = [shingle_set(text) for text in texts]
     nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64)
-    return nodes.view(np.int64).tolist(), [s[:SAMPLE].view(np.int64) for s in sets]
+    return nodes.view(np.int64).tolist(), [token_sample(s) for s in sets]
 
 
 def chosen_paths(path: Column, sample: Column) -> Column:
-    """The paths that lead on from ``path`` by the tokens of ``sample`` chosen there."""
-    share = F.lit(BRANCHES * 2**31) / F.size(sample)
-    chosen = F.filter(sample, lambda t: F.xxhash64(t, path, F.lit(1)).bitwiseAND(2**31 - 1) < share)
-    return F.transform(chosen, lambda t: F.xxhash64(path, t))
+    """The paths that lead on from ``path`` by the tokens in the one or two places chosen there.
+
+    The path alone decides on the places, so every node goes on, and equal samples stay together.
+    """
+
+    def draw(salt: int, size: int) -> Column:
+        return F.pmod(F.xxhash64(path, F.lit(salt)), F.lit(size)).cast("int")
+
+    first = draw(1, SAMPLE)
+    second = (first + 1 + draw(2, SAMPLE - 1)) % SAMPLE
+    places = F.when(draw(3, 2**20) < (BRANCHES - 1) * 2**20, F.array(first, second)).otherwise(F.array(first))
+    return F.transform(places, lambda place: F.xxhash64(path, place, F.get(sample, place)))
+
+
+def runs_needed(target_recall: float) -> int:
+    """The number of runs that link a pair of the least similarity with the chance ``target_recall``.
+
+    The pair counts as linked by a run only if it shares a path after all levels, as in a group
+    whose buckets stay large. All runs use the same samples, so the chance that every run fails is
+    averaged over the number of places in which the samples agree.
+    """
+    cases = []
+    for agreeing in range(SAMPLE // 2, SAMPLE + 1):
+        weight = math.comb(SAMPLE, agreeing) * SIMILARITY**agreeing * (1 - SIMILARITY) ** (SAMPLE - agreeing)
+        parted = 0.0
+        for _ in range(MAX_LEVELS):
+            one = 1 - agreeing / SAMPLE * (1 - parted)
+            parted = one * (1 - (BRANCHES - 1) * (1 - one))
+        cases.append((weight, parted))
+    return next(n for n in range(1, 1_000) if sum(w * (1 - parted**n) for w, parted in cases) >= target_recall)
 
 
 def similar_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes in one bucket whose samples share at least half of the smaller one."""
+    """Pairs of nodes in one bucket whose samples agree in at least half of the places."""
     for table in whole_groups(batches, "path"):
         path, node = table["path"].to_numpy(), table["node"].to_numpy()
-        lists = table["sample"].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        tokens = np.zeros((len(path), SAMPLE), dtype=np.int64)
-        tokens[np.arange(SAMPLE) < sizes[:, None]] = lists.flatten().to_numpy()
-        other = np.where(np.arange(SAMPLE) < sizes[:, None], tokens, 1)
+        tokens = table["sample"].combine_chunks().flatten().to_numpy().reshape(-1, SAMPLE)
         for shift in range(1, len(path)):
             pairs = np.flatnonzero(path[shift:] == path[:-shift])
             if not len(pairs):
                 break
             for some in np.array_split(pairs, len(pairs) // 10_000 + 1):
-                shared = (tokens[some, :, None] == other[some + shift, None, :]).sum(axis=(1, 2))
-                some = some[2 * shared >= np.minimum(sizes[some], sizes[some + shift])]
+                some = some[2 * (tokens[some] == tokens[some + shift]).sum(axis=1) >= SAMPLE]
                 yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[some + shift])], names=["a", "b"])
 
 
@@ -75,8 +105,7 @@ def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataF
     last level holds sets that share all tokens sampled so far; its path becomes a node that
     links them, so nothing is dropped and no group meets in one task.
     """
-    runs = math.ceil(math.log(1 - target_recall) / math.log(1 - RUN_RECALL))
-    roots = F.array(*[F.lit(run).cast("long") for run in range(runs)])
+    roots = F.array(*[F.lit(run).cast("long") for run in range(runs_needed(target_recall))])
     first = F.flatten(F.transform(roots, lambda run: chosen_paths(run, F.col("sample"))))
     rows = nodes.select("node", F.explode(first).alias("path"))
     links = []
@@ -155,7 +184,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     class: each such document is its own. Repeated rows are copies and get equal results; other
     columns are ignored.
     """
-    sets = staged(map_texts(documents, ["doc_id"], "text", "node long, sample array<long>", set_rows))
+    sets = staged(map_texts(documents, ["doc_id"], "text", "node long, sample array<int>", set_rows))
     worded = sets.filter(F.size("sample") > 0)
     nodes = staged(worded.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("sample").alias("sample")))
     groups = components(rough_links(nodes.select("node", "sample"))).join(nodes.select("node", "first_id"), "node")
@@ -213,7 +242,7 @@ def keep_first_of_each_class(documents: DataFrame) -> DataFrame:
     if first.groupBy("doc_id").agg(F.sum("copies").alias("n")).filter("n > 1").isEmpty():
         return kept.select(*names).toDF(*documents.columns)
     # Repeated ids: tell the texts of one id apart by their node, and keep one row of each.
-    kept = map_texts(kept.select(*names, "node"), [*names, "node"], text, "own long, sample array<long>", set_rows)
+    kept = map_texts(kept.select(*names, "node"), [*names, "node"], text, "own long, sample array<int>", set_rows)
     kept = kept.filter("own = node").dropDuplicates([doc_id, "node"])
     return kept.select(*names).toDF(*documents.columns)
 

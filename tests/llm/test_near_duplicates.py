@@ -77,6 +77,20 @@ def test_large_groups_short_texts_nulls_and_repeated_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(classes)
 
 
+def test_large_groups_keep_their_least_similar_texts(spark):
+    rows, groups = [], 200
+    for group in range(groups):
+        rng = random.Random(group)
+        base = [f"w{rng.randrange(10**6)}" for _ in range(104)]
+        first = 100 * group
+        rows += [(first + i, " ".join([*base[:-1], f"own{i}"])) for i in range(80)]  # more than any small bucket holds
+        rows.append((first + 80, " ".join(base[:84])))  # 80 of the 100 shingles of each other text
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_classes(documents).collect()}
+    missed = [i for i, _ in rows if classes[i] != (i // 100 * 100, 80)]
+    assert missed == []
+
+
 def test_no_rows(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert found(documents) == []
