@@ -3,9 +3,10 @@
 Sorting all byte positions would shuffle many times the corpus, so positions are first brought
 together by anchors. The anchor of a 400-byte string is the place inside it where the hash of 50
 bytes is smallest, so equal strings have equal anchors at the same distance. Only strings whose
-anchor occurs again can be repeated. Spark sorts those by anchor, each with the bytes around it,
-and prefix doubling compares them: the ranks of two positions ``length`` apart make the rank of
-the string twice as long, and positions whose rank is unique drop out, until 400 bytes are reached.
+anchor occurs again can be repeated. Spark groups those by anchor, each with the bytes around it,
+and hashes compare them within a task. A rank is such a 64-bit hash: the ranks of two positions
+``length`` apart make the rank of the string twice as long, and positions whose rank is unique drop
+out, until 400 bytes are reached.
 
 Texts that are equal as a whole are found by their hash and take part once.
 """
