@@ -4,9 +4,10 @@ Counting every phrase of a corpus moves several times its size between tasks. So
 divided into a few shards and each is mined completely, at a support so much lower that a phrase
 frequent in the corpus is frequent in a shard. Only these phrases are then counted in all texts.
 
-Texts of one language are first joined to blocks of some megabytes. For the shards' counts a block
+Texts of one language are first dealt to blocks of some megabytes. For the shards' counts a block
 sends short hashes of its phrases; two phrases with one hash can only make a further candidate, never
-lose one. The counts that are reported are those of the phrases themselves.
+lose one. The counts that are reported are those of the phrases themselves. Within a block, phrases
+with the same 64-bit hash are taken for equal.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of each language joined by line breaks, cut into blocks of about ``BLOCK_BYTES``."""
-    waiting: dict[str, list[bytes]] = defaultdict(list)
+    """The texts with the number of their ``block``, which holds about ``BLOCK_BYTES`` of one language."""
+    waiting: dict[str, list[str]] = defaultdict(list)
     sizes: dict[str, int] = defaultdict(int)
     number = TaskContext.get().partitionId() << 33
 
@@ -48,11 +49,12 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal number
         number += 1
         sizes.pop(lang)
-        return pa.RecordBatch.from_pydict({"block": [number], "lang": [lang], "content": [b"\n".join(waiting.pop(lang))]})
+        texts = waiting.pop(lang)
+        return pa.RecordBatch.from_pydict({"block": [number] * len(texts), "lang": [lang] * len(texts), "text": texts})
 
     for batch in small_slices(batches, "text"):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            waiting[lang].append(text.encode())
+            waiting[lang].append(text)
             sizes[lang] += len(text)
             if sizes[lang] >= BLOCK_BYTES:
                 yield block(lang)
@@ -62,69 +64,57 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(lang)
 
 
-class Phrases:
-    """The distinct phrases of a block by length, with their counts and where each occurs first."""
-
-    def __init__(self, content: bytes, longest: int):
-        self.words = content.lower().translate(BREAKS).replace(BREAK, b" . ").split()
-        numbers: dict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        numbers[BREAK]  # the first number
-        ids = np.fromiter(map(numbers.__getitem__, self.words), dtype=np.uint64, count=len(self.words))
-        self.places: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-        places, shorter = np.flatnonzero(ids), ids
-        for size in range(1, longest + 1):
-            if size > 1:
-                places = places[places < len(ids) - size + 1]
-                places = places[ids[places + size - 1] > 0]
-            keys = shorter[places] << np.uint64(32) | ids[places + size - 1]
-            order = np.argsort(keys)
-            new = np.r_[True, np.diff(keys[order]) != 0][: len(keys)]
-            first = np.flatnonzero(new)
-            self.places.append(places[order[first]])
-            self.counts.append(np.diff(np.r_[first, len(keys)]))
-            shorter = np.zeros(len(ids), dtype=np.uint64)
-            shorter[places[order]] = np.cumsum(new)  # numbers the distinct phrases of this length
-        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), dtype=np.uint64, count=len(numbers))[ids.astype(np.int64)]
-
-    def hashed(self, lang: str) -> list[np.ndarray]:
-        """A hash of each distinct phrase in its language, by length."""
-        found = []
-        for size, places in enumerate(self.places):
-            value = np.full(len(places), xxhash.xxh3_64_intdigest(lang.encode()), dtype=np.uint64)
-            for shift in range(size + 1):
-                value ^= value >> np.uint64(29)
-                value *= FACTOR
-                value += self.hashes[places + shift]
-            value ^= value >> np.uint64(32)
-            found.append(value * FACTOR)
-        return found
-
-    def phrase(self, place: int, size: int) -> str:
-        return b" ".join(self.words[place : place + size]).decode()
-
-
-def mined(blocks: DataFrame, longest: int, support: int, parts: int) -> DataFrame:
-    """``block`` and ``wanted``, the hashes of its phrases that are frequent in any shard, in parts."""
-    bits = parts.bit_length() - 1
+def split_words(texts: list[str]) -> list[bytes]:
+    """The words in small letters; a full stop stands where no phrase may cross."""
+    return "\n".join(texts).encode().lower().translate(BREAKS).replace(BREAK, b" . ").split()
+
+
+def phrase_hashes(words: list[bytes], lang: str, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places where phrases start and the phrases' hashes, which depend on the language."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    inside = hashes != np.uint64(xxhash.xxh3_64_intdigest(BREAK))
+    hashes ^= np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+    value, whole = hashes * FACTOR, inside
+    for size in range(1, longest + 1):
+        if size > 1:
+            value = value[:-1] ^ (value[:-1] >> np.uint64(29))
+            value += hashes[size - 1 :]
+            value *= FACTOR
+            whole = whole[:-1] & inside[size - 1 :]
+        places = np.flatnonzero(whole)
+        mixed = value[places]
+        mixed ^= mixed >> np.uint64(32)
+        yield places, mixed * FACTOR
+
+
+def runs_of(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal neighbours."""
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+    return list(zip(first.tolist(), [*first[1:].tolist(), len(values)]))
+
+
+def mined(texts: DataFrame, longest: int, support: int, bits: int) -> DataFrame:
+    """``block``, ``part`` and ``hashes`` of the block's phrases that are frequent in any shard.
+
+    A phrase's hash lies in the part that its first ``bits`` name; the next 32 are sent.
+    """
     local_support = 1 + (support - 1) // SHARDS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, lang, content in zip(*(c.to_pylist() for c in batch.columns)):
-                phrases = Phrases(content, longest)
-                hashes, counts = np.concatenate(phrases.hashed(lang)), np.concatenate(phrases.counts)
-                order = np.argsort(hashes)
-                hashes, counts = hashes[order], np.minimum(counts[order], local_support).astype(np.uint8)
-                part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                short = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
-                found, first = np.unique(part, return_index=True)
-                ends = [*first[1:].tolist(), len(part)]
-                cuts = list(zip(first.tolist(), ends))
+            blocks = batch.column("block").to_numpy()
+            for start, end in runs_of(blocks):  # a block cut in two sends twice, which changes nothing
+                words = split_words(batch.column("text").slice(start, end - start).to_pylist())
+                found = phrase_hashes(words, batch.column("lang")[start].as_py(), longest)
+                hashes = np.sort(np.concatenate([h for _, h in found]) >> np.uint64(32 - bits))
+                first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
+                counts = np.minimum(np.diff(np.r_[first, len(hashes)]), local_support).astype(np.uint8)
+                hashes = hashes[first]
+                parts, short = (hashes >> np.uint64(32)).astype(np.int64), hashes.astype(np.uint32)
+                cuts = runs_of(parts)
                 columns = [
-                    pa.array(found),
-                    pa.array(np.full(len(found), block)),
+                    pa.array(parts[[a for a, _ in cuts]]),
+                    pa.array(np.full(len(cuts), blocks[start])),
                     pa.array([short[a:b].tobytes() for a, b in cuts], pa.binary()),
                     pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary()),
                 ]
@@ -134,30 +124,28 @@ def mined(blocks: DataFrame, longest: int, support: int, parts: int) -> DataFram
         for table in whole_groups(batches, "part"):
             part, block = table["part"].to_numpy(), table["block"].to_numpy()
             sent, sent_counts = table["hashes"].to_pylist(), table["counts"].to_pylist()
-            for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
-                hashes = np.frombuffer(b"".join(sent[i] for i in rows), dtype=np.uint32)
-                counts = np.frombuffer(b"".join(sent_counts[i] for i in rows), dtype=np.uint8)
-                sizes = np.array([len(sent_counts[i]) for i in rows])
-                shard = np.repeat(block[rows] % SHARDS, sizes).astype(np.uint64)
-                keys = hashes.astype(np.uint64) * np.uint64(SHARDS) + shard
-                order = np.argsort(keys)
-                keys = keys[order]
+            for a, b in runs_of(part):
+                hashes = np.frombuffer(b"".join(sent[a:b]), dtype=np.uint32)
+                counts = np.frombuffer(b"".join(sent_counts[a:b]), dtype=np.uint8)
+                sizes = np.array([len(c) for c in sent_counts[a:b]])
+                keys = hashes.astype(np.uint64) * np.uint64(SHARDS) + np.repeat(block[a:b] % SHARDS, sizes).astype(np.uint64)
+                packed = np.sort(keys << np.uint64(8) | counts)
+                keys = packed >> np.uint64(8)
                 first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-                often = np.add.reduceat(counts[order].astype(np.int64), first) >= local_support
+                often = np.add.reduceat((packed & np.uint64(255)).astype(np.int64), first) >= local_support
                 candidates = np.unique(keys[first[often]] // np.uint64(SHARDS)).astype(np.uint32)
                 if not len(candidates):
                     continue
                 at = np.minimum(np.searchsorted(candidates, hashes), len(candidates) - 1)
                 cuts = np.cumsum(sizes)[:-1]
                 chosen = zip(np.split(hashes, cuts), np.split(candidates[at] == hashes, cuts))
-                wanted = [sent_by[often].tobytes() for sent_by, often in chosen]
-                columns = [pa.array(block[rows]), pa.array(part[rows]), pa.array(wanted, pa.binary())]
+                wanted = [own[often].tobytes() for own, often in chosen]
+                columns = [pa.array(block[a:b]), pa.array(part[a:b]), pa.array(wanted, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "hashes"])
 
-    rows = blocks.mapInArrow(send, "part long, block long, hashes binary, counts binary")
+    rows = texts.mapInArrow(send, "part long, block long, hashes binary, counts binary")
     rows = rows.repartition("part").sortWithinPartitions("part")
-    rows = staged(rows.mapInArrow(frequent, "block long, part long, hashes binary").filter("octet_length(hashes) > 0"))
-    return rows.groupBy("block").agg(F.collect_list(F.struct("part", "hashes")).alias("wanted"))
+    return staged(rows.mapInArrow(frequent, "block long, part long, hashes binary").filter("octet_length(hashes) > 0"))
 
 
 def phrase_counts(documents: DataFrame, longest: int = LONGEST, support: int = SUPPORT) -> DataFrame:
@@ -168,31 +156,39 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, support: int = S
     line break. A null lang counts as ``und``, a null text as empty. Repeated rows count each.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text <> ''")
-    blocks = staged(texts.mapInArrow(text_blocks, "block long, lang string, content binary"))
-    parts = 1 << (max(PARTS, blocks.count() // BLOCKS_A_PART) - 1).bit_length()
-    bits = parts.bit_length() - 1
+    texts = staged(texts.mapInArrow(text_blocks, "block long, lang string, text string"))
+    n_blocks = texts.select("block").distinct().count()
+    bits = (max(PARTS, n_blocks // BLOCKS_A_PART) - 1).bit_length()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, content, wanted in zip(*(batch.column(c).to_pylist() for c in ("lang", "content", "wanted"))):
-                phrases = Phrases(content, longest)
-                rows = [(0, "", int(phrases.counts[0].sum()))]
-                held = [np.frombuffer(w["hashes"], dtype=np.uint32).astype(np.uint64) | np.uint64(w["part"] << 32) for w in wanted or []]
-                sought = np.sort(np.concatenate(held)) if held else np.zeros(0, dtype=np.uint64)
-                for size, hashes in enumerate(phrases.hashed(lang), 1):
-                    if not len(sought):
-                        break
+        for table in whole_groups(batches, "block"):
+            for a, b in runs_of(table["block"].to_numpy()):
+                block = table.slice(a, b - a)
+                wanted = block.filter(block["hashes"].is_valid())
+                block = block.filter(block["text"].is_valid())
+                lang, words = block["lang"][0].as_py(), split_words(block["text"].to_pylist())
+                rows = [(0, "", len(words) - words.count(BREAK))]
+                own = [np.frombuffer(h, dtype=np.uint32) for h in wanted["hashes"].to_pylist()]
+                high = np.repeat(wanted["part"].to_numpy().astype(np.uint64) << np.uint64(32), list(map(len, own)))
+                sought = np.sort(high | np.concatenate(own)) if own else np.zeros(0, dtype=np.uint64)
+                likely = np.zeros(1 << 24, dtype=bool)  # passes over most other phrases before the search
+                likely[sought & np.uint64(0xFFFFFF)] = True
+                for size, (places, hashes) in enumerate(phrase_hashes(words, lang, longest), 1):
                     short = hashes >> np.uint64(32 - bits)
-                    at = np.minimum(np.searchsorted(sought, short), len(sought) - 1)
-                    chosen = np.flatnonzero(sought[at] == short)
-                    places, counts = phrases.places[size - 1][chosen], phrases.counts[size - 1][chosen]
-                    rows += [(size, phrases.phrase(p, size), c) for p, c in zip(places.tolist(), counts.tolist())]
+                    some = np.flatnonzero(likely[short & np.uint64(0xFFFFFF)])
+                    some = some[sought[np.minimum(np.searchsorted(sought, short[some]), len(sought) - 1)] == short[some]]
+                    places, hashes = places[some], hashes[some]
+                    order = np.argsort(hashes)
+                    for first, end in runs_of(hashes[order]):
+                        place = places[order[first]]
+                        rows.append((size, b" ".join(words[place : place + size]).decode(), end - first))
                 sizes, found, counts = zip(*rows)
                 columns = [pa.array([lang] * len(rows)), pa.array(sizes, pa.int32()), pa.array(found), pa.array(counts, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "count"])
 
-    known = blocks.join(mined(blocks, longest, support, parts).hint("merge"), "block", "left")
-    counted = known.select("lang", "content", "wanted").mapInArrow(count, "lang string, size int, phrase string, count long")
+    known = texts.unionByName(mined(texts, longest, support, bits), allowMissingColumns=True)
+    known = known.repartition("block").sortWithinPartitions("block")
+    counted = known.mapInArrow(count, "lang string, size int, phrase string, count long")
     counted = counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
     return staged(counted.filter((F.col("count") >= support) | (F.col("size") == 0)))
 
