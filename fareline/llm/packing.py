@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,38 +35,43 @@ MAX_OPEN_TOKENS = 8_000_000
 Piece = tuple[object, int, bytes, int]  # doc_id, start in the document, packed ids, the document's ids
 
 
-class WordIds(dict):
+class WordIds:
     """Packed ids of the words met so far, for vocabularies that never merge across blanks."""
 
     #: A character between unseen words, so that one call of the tokenizer encodes many of them.
     BETWEEN = b"\0"
 
     def __init__(self, definition: str):
-        super().__init__()
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         (self.between,) = self.ids(self.BETWEEN)
 
     def ids(self, text: bytes) -> np.ndarray:
         (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found.ids, dtype="<u4")
 
-    def __missing__(self, word: bytes) -> bytes:
-        return self.ids(word).tobytes()
-
     def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``; capitals and a closing mark don't need the tokenizer again."""
-        if len(self) + 2 * len(words) > REMEMBERED_WORDS:
-            self.clear()
-        parts = {w: self.split(w) for w in words if w not in self and len(w) <= 64 and self.BETWEEN not in w}
-        unseen = list({part for pair in parts.values() for part in pair if part and part not in self})
-        ids = self.ids((b" " + self.BETWEEN + b" ").join(unseen))
-        cuts = np.flatnonzero(ids == self.between)
-        starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
-        packed = ids.tobytes()
-        self.update(zip(unseen, (packed[a:b] for a, b in zip(starts, ends))))
-        self.update({w: self[core] + self[mark] if mark else self[core] for w, (core, mark) in parts.items()})
+        """Remember the ids of new ``words``; capitals and a closing mark don't need the tokenizer again."""
+        known = self.known
+        parts = {w: self.split(w) for w in words}
+        unseen = {part for pair in parts.values() for part in pair if part}.difference(known)
+        # The tokenizer leaves a-z as they are, so such words go straight to its merges.
+        plain = [part for part in unseen if part.isalpha()]
+        merged = [[token.id for token in self.model.tokenize(part.decode())] for part in plain]
+        ends = (4 * np.cumsum([0, *map(len, merged)])).tolist()
+        packed = np.fromiter(chain.from_iterable(merged), dtype="<u4", count=ends[-1] // 4).tobytes()
+        known.update(zip(plain, (packed[a:b] for a, b in zip(ends, ends[1:]))))
+        if len(unseen) > len(plain):
+            others = list(unseen.difference(plain))
+            ids = self.ids((b" " + self.BETWEEN + b" ").join(others))
+            cuts = np.flatnonzero(ids == self.between)
+            starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
+            packed = ids.tobytes()
+            known.update(zip(others, (packed[a:b] for a, b in zip(starts, ends))))
+        known.update({w: known[core] + known[mark] if mark else known[core] for w, (core, mark) in parts.items()})
 
     @staticmethod
     def split(word: bytes) -> tuple[bytes, bytes]:
@@ -77,9 +83,16 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
-        if not self.keys() >= (distinct := set(words)):
-            self.learn(distinct)
-        return b"".join(map(self.__getitem__, words))
+        distinct = set(words)
+        if new := distinct.difference(self.known):
+            odd = {w: self.ids(w).tobytes() for w in new if len(w) > 64 or self.BETWEEN in w}
+            if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
+                self.known.clear()
+                new = distinct
+            self.learn(new.difference(odd))
+            if odd:
+                return b"".join([odd[w] if w in odd else self.known[w] for w in words])
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
