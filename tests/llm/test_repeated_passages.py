@@ -58,3 +58,17 @@ def test_edges_periods_and_common_passages(spark, monkeypatch, part_places):
 
 def test_no_rows(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == []
+
+
+def test_training_texts_lose_shorter_passages_and_whole_characters_only(spark):
+    rng = random.Random(4)
+
+    def prose(size):
+        return "".join(rng.choices("abcdefghij", k=size))
+
+    passage = "©" + prose(199)  # 201 bytes; "é" ends in the byte that "©" ends in
+    rows = [(1, "�" + prose(40) + passage + "end"), (2, "one" + passage + "�"), (3, prose(30) + "é" + passage[1:] + prose(9))]
+    rows += [(4, None), (5, passage[1:150])]
+    kept = repeated_passages.keep_unrepeated_text(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert texts == {1: rows[0][1][:41] + "end", 2: "one�", 3: rows[2][1][:30] + rows[2][1][-9:], 4: None, 5: rows[4][1]}
