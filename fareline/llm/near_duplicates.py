@@ -3,7 +3,8 @@
 1. Documents with equal sets are one node, so copies cost nothing further.
 2. Chosen-path join: each run splits the nodes into buckets by tokens sampled from their sets,
    and splits a large bucket again by further tokens. Pairs in small buckets are compared on
-   their samples. The runs repeat until the target recall is reached.
+   their samples; in a large one, nodes close to its first node are linked to that and leave.
+   The runs repeat until the target recall is reached.
 3. The nodes that these rough links connect are compared exactly, each group in tiles, which
    gives the number of links of every node and the classes that true links connect.
 """
@@ -15,13 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.batches import map_texts, small_slices
+from fareline.llm.batches import map_texts
+from fareline.llm.set_links import connecting_links, grouped_sets, set_node, tile_links
 from fareline.llm.shingles import shingle_set
-from fareline.llm.staging import components, staged, whole_groups
+from fareline.llm.staging import components, fewer_links, staged, whole_groups
 
 SIMILARITY = 0.8
 TARGET_RECALL = 0.9995
@@ -33,7 +34,9 @@ FACTORS = np.random.default_rng(8).integers(2**63, size=(SAMPLE, 1), dtype=np.ui
 BRANCHES = 1 / SIMILARITY
 SMALL_BUCKET = 32
 MAX_LEVELS = 6
-TILE = 256
+#: A node leaves a large bucket if its sample agrees with the first node's in this share of places.
+#: Whoever is similar to one that left agrees in more than ``LINKED`` of them, so it is linked as well.
+CLOSE, LINKED = 0.9, 0.4
 
 
 def token_sample(tokens: np.ndarray) -> np.ndarray:
@@ -47,8 +50,7 @@ def token_sample(tokens: np.ndarray) -> np.ndarray:
 def set_rows(texts: list[str]) -> tuple[list[int], list[np.ndarray]]:
     """The node and the token sample of each text."""
     sets = [shingle_set(text) for text in texts]
-    nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64)
-    return nodes.view(np.int64).tolist(), [token_sample(s) for s in sets]
+    return [set_node(s) for s in sets], [token_sample(s) for s in sets]
 
 
 def chosen_paths(path: Column, sample: Column) -> Column:
@@ -98,6 +100,14 @@ def similar_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[some + shift])], names=["a", "b"])
 
 
+def agreeing_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs with the share of places in which the samples agree."""
+    for batch in batches:
+        one, other = (batch.column(c).flatten().to_numpy().reshape(-1, SAMPLE) for c in ("sample", "first_sample"))
+        columns = [batch.column("node"), batch.column("first"), pa.array((one == other).mean(axis=1))]
+        yield pa.RecordBatch.from_arrays(columns, names=["node", "first", "alike"])
+
+
 def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataFrame:
     """Links (``a``, ``b``) that connect all nodes of the least similarity or more, and some others.
 
@@ -111,7 +121,8 @@ def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataF
     links = []
     for level in range(MAX_LEVELS):
         rows = staged(rows)
-        sizes = staged(rows.groupBy("path").agg(F.count("*").alias("members")).filter("members > 1"))
+        sizes = rows.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("first"))
+        sizes = staged(sizes.filter("members > 1"))
         shared = staged(rows.join(sizes, "path"))
         small = shared.filter(F.col("members") <= SMALL_BUCKET).join(nodes, "node").select("path", "node", "sample")
         small = small.repartition("path").sortWithinPartitions("path")
@@ -122,7 +133,12 @@ def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataF
         if level == MAX_LEVELS - 1:
             links.append(large.select(F.col("node").alias("a"), F.col("path").alias("b")))
             break
-        onward = large.join(nodes, "node")
+        firsts = nodes.select(F.col("node").alias("first"), F.col("sample").alias("first_sample"))
+        pairs = large.select("node", "first").distinct().join(nodes, "node").join(firsts, "first")
+        pairs = pairs.select("node", "first", "sample", "first_sample")
+        pairs = staged(pairs.mapInArrow(agreeing_places, "node long, first long, alike double"))
+        links.append(staged(fewer_links(pairs.filter(F.col("alike") >= LINKED))))
+        onward = large.join(pairs.filter(F.col("alike") < CLOSE), ["node", "first"]).join(nodes, "node")
         rows = onward.select("node", F.explode(chosen_paths(F.col("path"), F.col("sample"))).alias("path")).distinct()
     linked = links[0]
     for more in links[1:]:
@@ -130,100 +146,38 @@ def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataF
     return linked
 
 
-def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each tile pair: links per node, and for each node one that it is linked to.
-
-    Two nodes of one tile are compared in that tile's pair with itself only.
-    """
-    for table in whole_groups(small_slices(batches, "tokens"), "pair"):
-        table = table.sort_by([("pair", "ascending"), ("node", "ascending")])
-        pair, node, tile = (table[c].to_numpy() for c in ("pair", "node", "tile"))
-        keep = np.r_[True, (pair[1:] != pair[:-1]) | (node[1:] != node[:-1])]  # copies of one text
-        sets = table["tokens"].to_pylist()
-        kept = np.flatnonzero(keep)
-        out: list[tuple] = []
-        for group in np.split(kept, np.flatnonzero(np.diff(pair[kept])) + 1):
-            arrays = [np.frombuffer(sets[i], dtype=np.uint64) for i in group]
-            near = similar_pairs(arrays)
-            if len(set(tile[group].tolist())) > 1:
-                near &= tile[group][:, None] != tile[group][None, :]
-            label = np.arange(len(group))
-            while True:  # the smallest position that links connect to each
-                lower = np.minimum(label, np.where(near, label[None, :], len(group)).min(axis=1))
-                if (lower == label).all():
-                    break
-                label = lower
-            out += zip(node[group].tolist(), node[group][label].tolist(), near.sum(axis=1).tolist())
-        names = ["a", "b", "links"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.int64()) for c in zip(*out)], names=names)
-
-
-def similar_pairs(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndarray:
-    """A square matrix that is true where two different sets are similar enough."""
-    sizes = np.array([len(s) for s in sets])
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for start in range(0, len(values), 8_192):
-        low, high = np.searchsorted(column, [start, start + 8_192])
-        held = np.zeros((len(sets), min(8_192, len(values) - start)), dtype=np.float32)
-        held[row[low:high], column[low:high] - start] = 1
-        common += held @ held.T
-    near = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6 * sizes[:, None]
-    near &= ~np.eye(len(sets), dtype=bool)
-    return near
-
-
-def near_duplicate_classes(documents: DataFrame) -> DataFrame:
+def near_duplicate_classes(documents: DataFrame, count_links: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``node``, ``class_id``, ``n_links``.
 
     ``class_id`` is the smallest doc_id that links connect the document to. ``n_links`` counts the
-    different shingle sets linked to its own. Texts without words, null ones included, share no
-    class: each such document is its own. Repeated rows are copies and get equal results; other
-    columns are ignored.
+    different shingle sets linked to its own; for this, all sets of a group are compared with each
+    other. Without ``count_links`` it is null and large groups take much less work. Texts without
+    words, null ones included, share no class: each such document is its own. Repeated rows are
+    copies and get equal results; other columns are ignored.
     """
     sets = staged(map_texts(documents, ["doc_id"], "text", "node long, sample array<int>", set_rows))
     worded = sets.filter(F.size("sample") > 0)
     nodes = staged(worded.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("sample").alias("sample")))
     groups = components(rough_links(nodes.select("node", "sample"))).join(nodes.select("node", "first_id"), "node")
-    groups = staged(groups)
-
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members")).filter("members > 1")
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
-    chosen = groups.join(staged(sizes), "component").withColumn("tiles", tiles)
-    chosen = chosen.withColumn("tile", F.pmod(F.xxhash64("node", F.lit(2)), "tiles").cast("int"))
-    chosen = staged(chosen.select("node", "first_id", "component", "tiles", "tile"))
-
-    def tokens(texts: list[str]) -> tuple[list[int], list[bytes]]:
-        found = [shingle_set(text) for text in texts]
-        ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], dtype=np.uint64)
-        return ids.view(np.int64).tolist(), [s.tobytes() for s in found]
-
-    # The chosen nodes grow with the corpus, so they are merged with the texts and never broadcast.
-    texts = documents.select(F.col("doc_id").alias("first_id"), "text")
-    texts = texts.join(chosen.hint("merge"), texts["first_id"].eqNullSafe(chosen["first_id"])).drop(texts["first_id"])
-    keep = ["component", "tiles", "tile", F.col("node").alias("expected")]
-    known = texts.select(*keep, "text")
-    known = map_texts(known, ["component", "tiles", "tile", "expected"], "text", "node long, tokens binary", tokens)
-    others = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(F.least(t, "tile"), F.greatest(t, "tile")))
-    paired = known.filter("node = expected").select("component", "tile", "node", "tokens", F.explode(others).alias("tiles"))
-    paired = paired.select(F.xxhash64("component", "tiles").alias("pair"), "tile", "node", "tokens")
-    paired = paired.repartition("pair").sortWithinPartitions("pair")
-    links = staged(paired.mapInArrow(exact_links, "a long, b long, links long"))
-
-    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
+    members = grouped_sets(documents, staged(groups.withColumn("weight", F.lit(0).cast("long"))), shingle_set)
+
+    percent, none = round(100 * SIMILARITY), F.lit(0 if count_links else None).cast("long")
+    if count_links:
+        links = staged(tile_links(members, percent))
+        counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
+    else:
+        links = staged(connecting_links(staged(members), percent))
+        counts = nodes.select("node", none.alias("n_links"))
     classes = components(links.select("a", "b"))
     known = nodes.select("node", "first_id").join(classes, "node", "left").join(counts, "node", "left")
     known = staged(known.select("node", "first_id", F.coalesce("component", "node").alias("component"), "n_links"))
     first = staged(known.groupBy("component").agg(F.min("first_id").alias("class_id")))
-    known = staged(known.join(first, "component").select("node", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    known = staged(known.join(first, "component").select("node", "class_id", F.coalesce("n_links", none).alias("n_links")))
     alone = sets.filter(F.size("sample") == 0)
     return (
         worded.join(known, "node")
         .select("doc_id", "node", "class_id", "n_links")
-        .union(alone.select("doc_id", "node", F.col("doc_id").alias("class_id"), F.lit(0).cast("long")))
+        .union(alone.select("doc_id", "node", F.col("doc_id").alias("class_id"), none))
     )
 
 
@@ -232,7 +186,7 @@ def keep_first_of_each_class(documents: DataFrame) -> DataFrame:
 
     Of repeated rows one stays. Documents without words all stay, as they share no class.
     """
-    classes = near_duplicate_classes(documents)
+    classes = near_duplicate_classes(documents, count_links=False)
     first = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
     first = staged(first.groupBy("doc_id", "node").agg(F.count("*").alias("copies")))
     names = [f"c{i}" for i in range(len(documents.columns))]

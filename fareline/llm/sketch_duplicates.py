@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fareline.llm.batches import map_texts
 from fareline.llm.set_links import connecting_links, grouped_sets, set_node
 from fareline.llm.shingles import shingle_set
-from fareline.llm.staging import components, staged, whole_groups
+from fareline.llm.staging import components, fewer_links, staged, whole_groups
 
 PERCENT = 85
 RETAINED = 64
@@ -128,7 +128,7 @@ def rough_links(nodes: DataFrame, lists: DataFrame) -> DataFrame:
         firsts = sketches.select(F.col("node").alias("first"), F.col("retained").alias("first_retained"))
         pairs = pairs.join(firsts, "first").select("node", "first", "retained", "first_retained")
         pairs = staged(pairs.mapInArrow(similar_to_first, "node long, first long, alike double"))
-        links.append(pairs.filter(F.col("alike") >= LINKED).select(F.col("node").alias("a"), F.col("first").alias("b")))
+        links.append(staged(fewer_links(pairs.filter(F.col("alike") >= LINKED))))
         lists = large.join(pairs.filter(F.col("alike") < CLOSE), ["node", "first"]).select("value", "node")
     linked = links[0]
     for more in links[1:]:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.session import shared_dir
@@ -44,6 +44,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(rest)
 
 
+def fewer_links(pairs: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same as those of each ``node`` with several ``first`` nodes.
+
+    A node keeps the link to its smallest first one; its other first nodes are linked to that.
+    """
+    least = F.min("first").over(Window.partitionBy("node"))
+    near = pairs.select("node", "first", least.alias("least"))
+    own = near.groupBy(F.col("node").alias("a")).agg(F.min("least").alias("b"))
+    return own.union(near.select(F.col("first").alias("a"), F.col("least").alias("b")).filter("a <> b").distinct())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the edges (``a``, ``b``), both of type long.
 
