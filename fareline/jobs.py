@@ -23,11 +23,15 @@ from fareline.plans import (
     drivers,
     exports,
     fares,
+    layouts,
     loyalty,
+    overlap,
     quality,
     ratings,
+    restated,
     returns,
     riders,
+    shifts,
     targets,
 )
 from fareline.schemas import FACT_TRIPS
@@ -389,6 +393,29 @@ def passenger_return_forecast(spark: SparkSession, location: str) -> DataFrame:
     return returns.passenger_return_forecast(t.current_trips(), t.dim_city(), t.dim_date())
 
 
+def rider_return_time(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return returns.rider_return_time(t.current_trips(), t.dim_city(), t.dim_date())
+
+
+def rider_overlap_between_cities(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Store one rider summary per city and month in ``<out_dir>/riders_by_city_month`` and compare them."""
+    t = Tables(spark, location)
+    path = f"{_out(spark, 'rider_overlap_between_cities', location, out_dir)}/riders_by_city_month"
+    overlap.rider_summaries(t.current_trips(), t.dim_city()).write.mode("overwrite").parquet(path)
+    return overlap.rider_overlap(spark.read.parquet(path))
+
+
+def city_demand_shifts(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return shifts.city_demand_shifts(t.current_trips(), t.dim_city(), t.dim_date())
+
+
+def trip_targets_as_known(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return restated.trip_targets_as_known(t.fact_trips(), t.trip_targets(), t.dim_city(), t.dim_date())
+
+
 def driver_scorecard(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return drivers.driver_scorecard(t.current_trips(), t.trip_drivers(), t.dim_city(), t.rating_targets())
@@ -410,6 +437,25 @@ def trips_load_validated(spark: SparkSession, location: str, out_dir: str | None
     return quality.read_clean(spark, clean_path)
 
 
+def trips_clustered_layout(
+    spark: SparkSession, location: str, out_dir: str | None = None, rows_per_file: int = layouts.ROWS_PER_FILE
+) -> DataFrame:
+    """Store the clean trips by days and rider in ``<out_dir>/trips_clustered`` and read them back."""
+    out = _out(spark, "trips_clustered_layout", location, out_dir)
+    clean = trips_load_validated(spark, location, out)
+    return layouts.write_clustered(spark, clean, f"{out}/trips_clustered", rows_per_file)
+
+
+def trips_bucketed_table(
+    spark: SparkSession, location: str, out_dir: str | None = None, table: str = "trips_by_id", buckets: int = layouts.BUCKETS
+) -> DataFrame:
+    """Save the clean trips as a ``table`` bucketed by trip id and join the drivers to it."""
+    out = _out(spark, "trips_bucketed_table", location, out_dir)
+    clean = trips_load_validated(spark, location, out)
+    stored = layouts.write_bucketed(clean, table, f"{out}/{table}", buckets)
+    return layouts.with_drivers(stored, Tables(spark, location).trip_drivers())
+
+
 def trips_quarantine(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean trips and, beside them, the quarantine; return the quarantine."""
     t = Tables(spark, location)
