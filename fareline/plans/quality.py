@@ -175,7 +175,7 @@ def trips_late_arrivals(raw_trips: DataFrame, lag_threshold_days: int = 3) -> Da
     return g.withColumn("late_pct", pct(F.col("late_rows"), F.col("rows")).cast("decimal(18,2)"))
 
 
-BUCKET_LABEL = r"^([2-9]|10)-Trips$"
+BUCKET_LABEL = r"\A([2-9]|10)-Trips\z"
 
 
 def passenger_aggregates_check(summary: DataFrame, distribution: DataFrame, cities: DataFrame) -> DataFrame:
