@@ -21,8 +21,9 @@ from fareline.llm.batches import map_texts
 #: Comments, elements whose content is never text, tags, and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(?P<raw>script|style|template|noscript|title|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -31,6 +32,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+#: Elements that end an open paragraph when they begin.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup li main menu nav ol p pre search section summary table ul".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Marks the blocks of a labelled layout that belong to the main text.
 KEEP = "keep"
@@ -102,8 +108,9 @@ def blocks(page: str) -> list[Block]:
             if places:
                 del open_tags[places[-1] :]
         elif tag not in VOID:
-            if tag == "p" and open_tags and any(name == "p" for name, _ in open_tags):
-                del open_tags[[name for name, _ in open_tags].index("p") :]
+            paragraphs = [i for i, (name, _) in enumerate(open_tags) if name == "p"] if tag in ENDS_PARAGRAPH else []
+            if paragraphs:
+                del open_tags[paragraphs[-1] :]
             given = " ".join("".join(values) for values in NAMES.findall(match["attributes"])).lower()
             names = {f"in:{tag}", *(f"named:{word.rstrip('s')}" for word in re.findall(r"[a-z]+", given))}
             open_tags.append((tag, frozenset(names)))

@@ -51,3 +51,9 @@ def test_another_layout_and_odd_pages(spark):
         "On <trees> Trees grow slowly, and most of them live for a very long time & stand still. They do."
     )
     assert all(found[i + 1] is not None for i in range(len(odd))) and found[1] == found[2] == found[9] == ""
+
+
+def test_parsing_of_closed_pictures_open_paragraphs_and_quotes():
+    page = "<article><p title=it's>One<svg/> two <svg viewBox='0 0'/>three<aside class=side><p>Four<p>Five</aside><p id='a>b'>Six"
+    found = [(text, "in:aside" in features, "in:article" in features) for text, features in main_text.blocks(page)]
+    assert found == [("One two three", False, True), ("Four", True, True), ("Five", True, True), ("Six", False, True)]
