@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fareline.llm import quality_model, quality_rules
 
 
@@ -41,6 +43,22 @@ def test_counts_and_verdicts(spark, data_root):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in report.items() if r.kept}
 
 
+def test_bands_reject_held_out_poor_texts(spark, data_root, record_property):
+    folder = str(data_root / "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(quality_model.held_out(F.col("doc_id")))
+    passed = quality_rules.document_quality_rules(spark, folder).filter("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.share for r in passed.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    record_property("kept", kept)
+    assert kept[1] >= 0.99 and kept[0] <= 0.67
+
+
+def test_bands_without_good_labels_stay_wide(spark):
+    documents = spark.createDataFrame([(1, None), (1, "a b"), (None, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (None, 1), (2, None)], "doc_id long, quality int")
+    assert quality_rules.fit_bands(documents, labels) == quality_rules.fit_bands(documents.limit(0), labels.limit(0)) == {}
+    assert quality_rules.quality_report(documents.limit(0)).collect() == []
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
