@@ -13,7 +13,7 @@ from fareline.session import shared_dir
 
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are neither too short, repetitive nor incompressible."""
-    return quality_rules.keep_good_texts(docs)
+    return quality_rules.keep_good_texts(docs, quality_rules.fit_on_labels(spark, sf_dir))
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
