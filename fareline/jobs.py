@@ -32,6 +32,7 @@ from fareline.plans import (
     returns,
     riders,
     shifts,
+    statements,
     targets,
 )
 from fareline.schemas import FACT_TRIPS
@@ -421,6 +422,15 @@ def driver_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return drivers.driver_scorecard(t.current_trips(), t.trip_drivers(), t.dim_city(), t.rating_targets())
 
 
+def driver_monthly_statements(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write the drivers' statements to ``<out_dir>/statements``, one folder per month, and return them."""
+    t = Tables(spark, location)
+    path = f"{_out(spark, 'driver_monthly_statements', location, out_dir)}/statements"
+    rows = statements.driver_monthly_statements(t.fact_trips(), t.trip_drivers(), t.dim_date())
+    exports.write_monthly_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def passenger_segments(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return riders.passenger_segments(t.current_trips())

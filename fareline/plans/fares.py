@@ -143,8 +143,11 @@ def city_fare_vs_distance(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def fare_extreme_cities(trips: DataFrame, cities: DataFrame) -> DataFrame:
-    """The cities with the highest and the lowest fare per trip, ties kept; one city at both ends is Highest."""
-    m = _fare_vs_distance_metrics(trips, cities)
+    """The cities with the highest and the lowest fare per trip, ties kept; one city at both ends is Highest.
+
+    A city without any fare is left out.
+    """
+    m = _fare_vs_distance_metrics(trips, cities).filter(F.col("avg_fare").isNotNull())
     labelled = top_bottom_k(m, "avg_fare", 1, "extreme", "Highest", "Lowest")
     return labelled.select(
         "city_name",
@@ -337,7 +340,8 @@ FROM m ORDER BY Average_fare_per_trip DESC
 
 FARE_EXTREME_CITIES_SQL = (
     _FARE_VS_DISTANCE
-    + """, r AS (SELECT *, rank() OVER (ORDER BY avg_fare DESC) AS hi, rank() OVER (ORDER BY avg_fare ASC) AS lo FROM m)
+    + """, r AS (SELECT *, rank() OVER (ORDER BY avg_fare DESC) AS hi, rank() OVER (ORDER BY avg_fare ASC) AS lo
+  FROM m WHERE avg_fare IS NOT NULL)
 SELECT city_name, avg_fare AS avg_fare_per_trip, avg_distance AS avg_distance_km,
        CASE WHEN hi = 1 THEN 'Highest' ELSE 'Lowest' END AS extreme
 FROM r WHERE hi = 1 OR lo = 1

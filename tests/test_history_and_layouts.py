@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fareline import jobs
-from fareline.plans import layouts, overlap, restated, returns, shifts
+from fareline.plans import layouts, overlap, restated, returns, shifts, statements
 from fareline.plans.quality import read_clean
 from fareline.schemas import FACT_TRIPS
 from fareline.sources import build_calendar
@@ -52,6 +52,26 @@ def test_later_deliveries_change_later_reports_only(spark, cities):
     assert actual == {(1, 1): (2, above), (2, 1): (2, above), (3, 1): (1, below), (2, 2): (0, below), (3, 2): (1, above)}
 
 
+def test_corrections_are_adjustments_of_later_statements(spark):
+    trips = [
+        trip("t1", "2024-01-10", fare=10),
+        trip("t1", "2024-01-10", fare=14, loaded="2024-02-01 00:00:00"),  # one moment after January's close
+        trip("t2", "2024-01-31", fare=5, loaded="2024-03-02 00:00:00"),
+        trip("t3", "2023-12-31", fare=7),  # before the first statement
+        trip("t4", "2024-02-03", fare=None),
+    ]
+    drivers = [(t, n, d) for t, n, d in (("t1", 1, 8), ("t1", 2, 9), ("t2", 1, 9), ("t3", 1, 9), ("t4", 1, 7), ("t9", 1, 9))]
+    drivers = spark.createDataFrame(drivers, "trip_id string, assignment_no int, driver_id long")
+    calendar = build_calendar(spark, day("2024-01-01"), day("2024-03-31"))
+    found = statements.driver_monthly_statements(frame(spark, trips), drivers, calendar).collect()
+    rows = {(r.driver_id, r.month.month): tuple(map(int, r[2:])) for r in found}
+    assert rows == {(9, 1): (1, 10, 7, 17), (9, 2): (0, 0, 4, 4), (9, 3): (0, 0, 5, 5), (7, 2): (1, 0, 0, 0)}
+
+    gap = statements.driver_monthly_statements(frame(spark, trips), drivers, calendar.filter("month(date) <> 2")).collect()
+    rows = {(r.driver_id, r.month.month): tuple(map(int, r[2:])) for r in gap}
+    assert rows == {(9, 1): (1, 10, 7, 17), (9, 3): (0, 0, 9, 9)}
+
+
 def test_overlap_of_large_groups_is_within_two_percent(spark, cities):
     sizes = {("A1", 1): range(0, 300_000), ("B1", 1): range(200_000, 450_000), ("B1", 2): range(449_990, 450_010)}
     trips = None
