@@ -5,9 +5,18 @@ trip_id with a later ``loaded_at``). The current version of a trip is its row
 with the latest ``loaded_at``; rows that tie on ``trip_id`` and ``loaded_at``
 are copies, so any one of them may be kept.
 
+Most keys are delivered once, and such a row is current as it stands. So the
+rows are first told apart by a count per hashed key, the only step in which
+every row sends something over the network, and that is two numbers:
+
+* The hashes seen more than once are marked in a bitmap of fixed size, which
+  every task gets. A row whose bit is clear has the only delivery of its key
+  and passes on without moving.
+* The other rows, with a few that merely share a bit, are merged exactly.
+
 A group of copies may hold a large share of the log, so no step may send all
-rows of one key to one task. The plan is two hash aggregations, each of which
-combines rows on the map side before its shuffle, and one join:
+rows of one key to one task. The exact merge is two hash aggregations, each of
+which combines rows on the map side before its shuffle, and one join:
 
 1. Copies collapse in a grouped aggregation on the key, the order column and
    the other columns whose aggregation buffer is not fixed-width (strings).
@@ -38,6 +47,9 @@ from pyspark.sql import types as T
 
 _LATEST = "_latest_version"
 
+BITMAP_BITS = 26
+"""Bits of a hash that place it in the bitmap: 8 MB of marks, in at most 1,048,576 words of 64."""
+
 _FIXED_WIDTH = (
     T.BooleanType,
     T.ByteType,
@@ -70,17 +82,39 @@ def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*group).agg(*[F.first(c).alias(c) for c in carried]).select(*rows.columns)
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those surely alone with their ``keys`` and all others.
+
+    Every row whose key comes more than once is among the others.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - BITMAP_BITS)
+    seen = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    places = seen.select(F.shiftrightunsigned("_hash", 64 - BITMAP_BITS).alias("_place"))
+    marks = places.groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_marks")
+    )
+    marked = rows.join(F.broadcast(marks), F.shiftright(place, 6) == F.col("_word"), "left")
+    repeated = F.coalesce(F.getbit("_marks", place.bitwiseAND(F.lit(63))), F.lit(0)) == 1
+    return marked.filter(~repeated).select(*rows.columns), marked.filter(repeated).select(*rows.columns)
+
+
+def _merged(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the row with the greatest ``order``, found by comparing all rows."""
+    versions = collapse_copies(rows, [*keys, order])
+    renamed = {k: f"{_LATEST}_{i}" for i, k in enumerate(keys)}
+    latest = rows.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(F.max(order).alias(_LATEST))
+    on = [versions[k].eqNullSafe(latest[renamed[k]]) for k in keys] + [versions[order].eqNullSafe(latest[_LATEST])]
+    return versions.join(latest, on, "inner").select(*rows.columns)
+
+
 def current_versions(trips: DataFrame, key: str | Sequence[str] = "trip_id", order: str = "loaded_at") -> DataFrame:
     """Keep, per ``key`` (a column or a list of columns), the row with the greatest ``order`` value.
 
     Rows that tie on the key and ``order`` are taken to be copies; one is kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    versions = collapse_copies(trips, [*keys, order])
-    renamed = {k: f"{_LATEST}_{i}" for i, k in enumerate(keys)}
-    latest = trips.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(F.max(order).alias(_LATEST))
-    on = [versions[k].eqNullSafe(latest[renamed[k]]) for k in keys] + [versions[order].eqNullSafe(latest[_LATEST])]
-    return versions.join(latest, on, "inner").select(*trips.columns)
+    alone, others = split_repeated(trips, keys)
+    return alone.unionByName(_merged(others, keys, order))
 
 
 def snapshot_at(trips: DataFrame, cutoff, order: str = "loaded_at") -> DataFrame:

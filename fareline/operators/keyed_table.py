@@ -133,10 +133,14 @@ class KeyedTable:
         if batch_col != "batch":
             labelled = labelled.drop(batch_col)
         latest = current_versions(labelled, ["batch", self.key], self.order)
-        stored = self._stored().select("batch", self.key, self.order)
-        reduced = latest.join(stored, ["batch", self.key, self.order], "left_anti")
-        kept = self.rewritten().select(F.col(self.key).alias("_key"), F.col(self.order).alias("_order"))
-        reduced = reduced.join(kept, (F.col(self.key) == F.col("_key")) & (F.col("_order") >= F.col(self.order)), "left_anti")
+        reduced = latest
+        if self._exists(self.batches_path):
+            stored = self._stored().select("batch", self.key, self.order)
+            reduced = reduced.join(stored, ["batch", self.key, self.order], "left_anti")
+        if self._last_rewrite()[1] is not None:
+            kept = self.rewritten().select(F.col(self.key).alias("_key"), F.col(self.order).alias("_order"))
+            older = (F.col(self.key) == F.col("_key")) & (F.col("_order") >= F.col(self.order))
+            reduced = reduced.join(kept, older, "left_anti")
         reduced = reduced.select(*[f.name for f in self.schema.fields], "batch").persist()
         try:
             new = reduced.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from fareline.functions.calendar import lag_days, utc_date, utc_text
 from fareline.functions.exact import exact_int_mean, exact_mean, pct, pct_diff, window_share
 from fareline.functions.labels import normalized_passenger_type
-from fareline.operators.current import collapse_copies, current_versions, snapshot_at
+from fareline.operators.current import collapse_copies, current_versions, snapshot_at, split_repeated
 from fareline.operators.joins import broadcast_if_small, estimated_size_bytes
 from fareline.operators.keyed_table import KeyedTable
 from fareline.operators.quantiles import nearest_rank_percentiles
@@ -89,6 +89,19 @@ def test_current_versions_collapses_a_hot_group_of_copies_before_any_shuffle(spa
         assert "HashAggregate" in below, lines[i]
 
 
+def test_trips_delivered_once_are_told_apart_without_moving(spark):
+    once = spark.range(20_000).selectExpr("cast(id as string) as k", "id as v")
+    again = spark.range(300).selectExpr("if(id = 0, null, cast(id as string)) as k", "id + 1 as v")
+    rows = once.union(again).union(again.limit(1))
+    alone, others = split_repeated(rows, ["k"])
+    kept = {r.k for r in alone.collect()}
+    assert None not in kept and not kept & {str(i) for i in range(1, 300)}
+    assert len(kept) >= 19_500 and alone.count() + others.count() == rows.count()
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    moved = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
+    assert moved and not any("(k#" in x for x in moved)
+
+
 def test_collapse_copies_keeps_one_row_per_key_with_nulls_and_wide_decimals(spark):
     rows = [
         ("a", 1, None, Decimal("12345678901234567890.5"), 2.5),
