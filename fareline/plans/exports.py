@@ -47,7 +47,8 @@ def write_partitioned_trips(spark: SparkSession, clean: DataFrame, path: str) ->
     """
     rows = clean.withColumn("month", month_start(F.col("date"))).persist()
     try:
-        expected = rows.count()
+        months = rows.groupBy("city_id", "month").agg(F.count(F.lit(1)).alias("_n")).collect()
+        expected = sum(r["_n"] for r in months)
         (
             rows.hint("rebalance", F.col("city_id"), F.col("month"))
             .write.mode("overwrite")
@@ -57,11 +58,11 @@ def write_partitioned_trips(spark: SparkSession, clean: DataFrame, path: str) ->
         )
     finally:
         rows.unpersist()
-    months = clean.select("city_id", month_start(F.col("date")).alias("month")).distinct()
+    parts = spark.createDataFrame([(r["city_id"], r["month"]) for r in months], "city_id string, month date")
     written = (
         spark.read.schema(EXPORT_SCHEMA)
         .parquet(path)
-        .join(broadcast_if_small(months), ["city_id", "month"], "left_semi")
+        .join(F.broadcast(parts), ["city_id", "month"], "left_semi")
         .select(*EXPORT_COLUMNS)
     )
     check = written.count()

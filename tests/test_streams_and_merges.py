@@ -182,6 +182,7 @@ def test_partitioned_export_overwrites_only_its_partitions(spark, data_root, scr
     assert len(again) == n
     folders = {p.name for p in (Path(out) / "trips").iterdir() if p.name.startswith("city_id=")}
     assert folders == {f"city_id={c}" for c in cities}
+    assert "fact_trips" not in rows._jdf.queryExecution().toString()  # the written rows are read, not made again
 
 
 def test_monthly_kpis_restatement_rewrites_changed_months(spark, data_root, scratch):
