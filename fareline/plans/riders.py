@@ -293,18 +293,19 @@ def rider_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def passenger_segments(trips: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """Cluster riders into ``k`` segments by k-means on standardised rider features.
+def passenger_segments(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
+    """Cluster riders into ``k`` segments by k-means on their standardised ``rider_features``.
 
     Features are log trips, log spend, mean distance and mean ratings; missing
     means are imputed with the column mean. Spark ML runs the refinement
-    iterations as distributed aggregations over the rider table.
+    iterations as distributed aggregations over the rider table, which should
+    be a stored one.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    feats = rider_features(trips).select(
+    feats = features.select(
         "passenger_id",
         "trips",
         "spend",

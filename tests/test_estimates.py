@@ -130,6 +130,7 @@ def test_rating_model_beats_city_means_on_held_out_trips(spark, data_root):
 def test_rider_segments_cover_every_rider_once(spark, data_sets):
     location = data_sets[0]
     seg = jobs.passenger_segments(spark, location)
+    assert "fact_trips" not in seg._jdf.queryExecution().toString()  # the ride log is read once, before the refinement
     riders = Tables(spark, location).current_trips().filter(F.col("passenger_id").isNotNull()).select("passenger_id").distinct()
     assert seg.count() == riders.count()
     assert seg.select("passenger_id").distinct().count() == seg.count()
