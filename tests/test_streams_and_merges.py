@@ -141,6 +141,7 @@ def test_stream_daily_counts_apply_corrections_once(spark, scratch, dims):
         ("ZZ99", D2): (1, Decimal("5.00")),
         ("AA01", D3): (1, Decimal("3.00")),
     }
+    assert not (out / "checkpoint" / "state").exists()  # no state, so no function call for every trip
     progress = stream_jobs.target_progress(stream_jobs.read_daily_counts(spark, sink), spark.read.parquet(str(dims / "monthly_target_trips.parquet")))
     rows = {(r["city_id"], r["month"]): (r["actual_trips"], r["progress_pct"], r["status"]) for r in progress.collect()}
     assert rows == {
