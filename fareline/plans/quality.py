@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.calendar import lag_days, month_start, utc_text
 from fareline.functions.exact import pct
 from fareline.functions.labels import normalized_passenger_type
-from fareline.operators.current import collapse_copies
+from fareline.operators.current import collapse_copies, split_repeated
 from fareline.operators.joins import broadcast_if_small
 from fareline.plans import sql_exact as q
 from fareline.schemas import FACT_TRIPS, TRIP_COLUMNS
@@ -109,18 +109,26 @@ def write_repaired(spark, trips: DataFrame, cities: DataFrame, dates: DataFrame,
 def trips_version_history(raw_trips: DataFrame) -> DataFrame:
     """Every version of each trip with the time span in which it was the current one.
 
-    Copies collapse before the window, so its partitions hold a trip's distinct versions only.
+    Only trips delivered more than once are compared with their other versions. Copies collapse
+    before the window, so its partitions hold a trip's distinct versions only.
     """
-    versions = collapse_copies(raw_trips, ["trip_id", "loaded_at"])
+    alone, others = split_repeated(raw_trips, ["trip_id"])
+    versions = collapse_copies(others, ["trip_id", "loaded_at"])
     w = Window.partitionBy("trip_id").orderBy("loaded_at")
-    return versions.select(
-        "trip_id",
-        F.row_number().over(w).alias("version"),
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w).alias("valid_to"),
-        F.lead("loaded_at").over(w).isNull().alias("is_current"),
-        *[c for c in TRIP_COLUMNS if c not in ("trip_id", "loaded_at")],
-    )
+    rest = [c for c in TRIP_COLUMNS if c not in ("trip_id", "loaded_at")]
+
+    def spans(rows: DataFrame, version: Column, valid_to: Column) -> DataFrame:
+        return rows.select(
+            "trip_id",
+            version.alias("version"),
+            F.col("loaded_at").alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+            *rest,
+        )
+
+    single = spans(alone, F.lit(1), F.lit(None).cast("timestamp"))
+    return single.unionByName(spans(versions, F.row_number().over(w), F.lead("loaded_at").over(w)))
 
 
 def write_validated(spark, trips: DataFrame, cities: DataFrame, dates: DataFrame, out_dir: str) -> tuple[str, str]:
