@@ -151,6 +151,15 @@ def test_stream_daily_counts_apply_corrections_once(spark, scratch, dims):
     }
 
 
+def test_daily_counts_are_summed_from_the_stored_versions(spark, scratch, monkeypatch):
+    src, out = Path(scratch) / "deliveries", Path(scratch) / "out"
+    write_files(src, FILES)
+    signed, read = stream_jobs._signed, []
+    monkeypatch.setattr(stream_jobs, "_signed", lambda rows, sign: read.extend(rows.inputFiles()) or signed(rows, sign))
+    stream_jobs.daily_count_deltas(stream_jobs.trip_stream(spark, str(src), 2), str(out / "sink"), str(out / "checkpoint"))
+    assert read and all("/sink/versions/" in file for file in read)  # the deliveries are not compared again
+
+
 def test_late_alerts_are_emitted_once_across_restarts(spark, scratch):
     src, out = Path(scratch) / "deliveries", Path(scratch) / "out"
     write_files(src, FILES[:3])
