@@ -120,3 +120,11 @@ def current_versions(trips: DataFrame, key: str | Sequence[str] = "trip_id", ord
 def snapshot_at(trips: DataFrame, cutoff, order: str = "loaded_at") -> DataFrame:
     """Current versions as they stood at ``cutoff``: only rows loaded at or before it."""
     return current_versions(trips.filter(F.col(order) <= F.lit(cutoff).cast("timestamp")))
+
+
+def current_and_at(trips: DataFrame, cutoff, key: str = "trip_id", order: str = "loaded_at") -> tuple[DataFrame, DataFrame]:
+    """Current versions now, and those at ``cutoff``; repeated keys are looked for once for both."""
+    early = F.col(order) <= F.lit(cutoff).cast("timestamp")
+    alone, others = split_repeated(trips, [key])
+    now = alone.unionByName(_merged(others, [key], order))
+    return now, alone.filter(early).unionByName(_merged(others.filter(early), [key], order))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.calendar import month_start
 from fareline.functions.exact import exact_int_mean, exact_mean
-from fareline.operators.current import current_versions
+from fareline.operators.current import current_and_at
 from fareline.operators.joins import broadcast_if_small, known_city
 from fareline.plans import sql_exact as q
 from fareline.plans.quality import TRIPS_LOAD_VALIDATED_SQL
@@ -158,8 +158,7 @@ def late_restatement(raw_trips: DataFrame, cities: DataFrame, cutoff) -> DataFra
     ``cutoff`` is a time-zone aware ``datetime``; the snapshot keeps rows
     loaded at or before it and takes the current version of each trip among them.
     """
-    at_cut = _monthly_trips_revenue(known_city(current_versions(raw_trips.filter(F.col("loaded_at") <= F.lit(cutoff))), cities))
-    now = _monthly_trips_revenue(known_city(current_versions(raw_trips), cities))
+    now, at_cut = (_monthly_trips_revenue(known_city(trips, cities)) for trips in current_and_at(raw_trips, cutoff))
     j = at_cut.alias("a").join(now.alias("b"), ["city_id", "month"], "full_outer")
     zero = F.lit(0).cast("decimal(22,2)")
     out = j.select(

@@ -201,7 +201,9 @@ def test_monthly_kpis_restatement_rewrites_changed_months(spark, data_root, scra
     kpis = jobs.monthly_city_kpis(spark, location, out_dir=out)
     before = {tuple(r) for r in kpis.collect()}
     per_city = {r["city_id"]: r["n"] for r in kpis.groupBy("city_id").agg(F.sum("trips").alias("n")).collect()}
-    changed = jobs.monthly_kpis_late_restatement(spark, location, out_dir=out).collect()
+    restated = jobs.monthly_kpis_late_restatement(spark, location, out_dir=out)
+    assert "fact_trips" not in restated._jdf.queryExecution().toString()  # the log is not compared again
+    changed = restated.collect()
     assert changed
     after = {tuple(r) for r in jobs.monthly_city_kpis(spark, location, out_dir=out).collect()}
     assert before == after  # the table already held the current state, so rewriting its changed months keeps it
