@@ -94,15 +94,19 @@ def write_repaired(spark, trips: DataFrame, cities: DataFrame, dates: DataFrame,
     """Write the clean trips with the repaired ones among them, and the quarantine without them.
 
     Returns the repaired trips, which have a table of their own. All three replace earlier output.
+    The annotated table is persisted for the three writes.
     """
-    annotated = annotate_trip_rules(trips, cities, dates)
-    path = f"{out_dir}/trips_repaired"
-    repaired_trips(annotated, cities).write.mode("overwrite").parquet(path)
-    repaired = spark.read.parquet(path)
-    clean = clean_trips(annotated).unionByName(repaired.drop("delivered_city_id"))
-    clean.write.mode("overwrite").parquet(f"{out_dir}/trips_clean")
-    left = quarantine_rows(annotated).join(repaired.select("trip_id"), "trip_id", "left_anti")
-    left.write.mode("overwrite").parquet(f"{out_dir}/trips_quarantine")
+    annotated = annotate_trip_rules(trips, cities, dates).persist()
+    try:
+        path = f"{out_dir}/trips_repaired"
+        repaired_trips(annotated, cities).write.mode("overwrite").parquet(path)
+        repaired = spark.read.parquet(path)
+        clean = clean_trips(annotated).unionByName(repaired.drop("delivered_city_id"))
+        clean.write.mode("overwrite").parquet(f"{out_dir}/trips_clean")
+        left = quarantine_rows(annotated).join(repaired.select("trip_id"), "trip_id", "left_anti")
+        left.write.mode("overwrite").parquet(f"{out_dir}/trips_quarantine")
+    finally:
+        annotated.unpersist()
     return repaired
 
 

@@ -21,7 +21,9 @@ from compare import assert_same_rows
 from conftest import duck_for
 from fareline import jobs
 from fareline.operators.current import current_versions
-from fareline.plans import exports
+from fareline.operators.keyed_table import KeyedTable
+from fareline.plans import exports, quality
+from fareline.schemas import FACT_TRIPS
 from fareline.sources import Databases, Tables
 from fareline.streaming import trips as stream_jobs
 
@@ -255,6 +257,22 @@ def test_repaired_trips_leave_the_quarantine(spark, data_root, scratch):
     assert repaired and repaired <= set(clean) and len(clean) == len(set(clean)) and not held & set(clean)
 
 
+def test_repair_reads_the_current_trips_once(spark, dims, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    write_files(Path(scratch) / "log", [[row("T1", D1, dt.datetime(2024, 1, 1, 9, tzinfo=UTC), "5.00", city="aa01 ")]])
+    trips = spark.read.schema(FACT_TRIPS).parquet(f"{scratch}/log").mapInArrow(counted, FACT_TRIPS)
+    dates = spark.createDataFrame([(D1,)], "date date")
+    repaired = quality.write_repaired(spark, trips, spark.read.parquet(str(dims / "dim_city.parquet")), dates, scratch)
+    assert [(r.trip_id, r.city_id) for r in repaired.collect()] == [("T1", "AA01")]
+    assert read.value == 1
+
+
 def test_a_month_left_without_trips_leaves_the_kpi_table(spark, dims, scratch):
     log = dims / "fact_trips.parquet"
     early, late = dt.datetime(2024, 2, 10, 9, tzinfo=UTC), dt.datetime(2024, 6, 2, 9, tzinfo=UTC)
