@@ -2,8 +2,11 @@
 
 Layout under the table's root folder:
 
+``appended/<rewrites so far>/``
+    The rows of the batches applied since, each reduced to its latest version per
+    key, with their batch in a column, so that no rows move to be written by batch.
 ``batches/<rewrites so far>/batch=<key>/``
-    The rows of one applied batch, reduced to the latest version per key.
+    The same in tables that were written with a folder per batch. Still read.
 ``applied/batch=<key>/``
     The commit record of that batch (its key, row count and commit time),
     written only after the batch's rows.
@@ -32,6 +35,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +77,18 @@ class KeyedTable:
 
     @property
     def batches_path(self) -> str:
-        """Folder of the batches applied since the last rewrite."""
+        """Where batches applied since the last rewrite may have a folder each."""
         return f"{self.root}/batches/{self._last_rewrite()[0]}"
 
+    @property
+    def appended_path(self) -> str:
+        """Folder that the rows of applied batches are added to until the next rewrite."""
+        return f"{self.root}/appended/{self._last_rewrite()[0]}"
+
+    def _batch_folders(self) -> list[str]:
+        """The folders with rows of batches since the last rewrite."""
+        return [path for path in (self.appended_path, self.batches_path) if self._exists(path)]
+
     @property
     def applied_path(self) -> str:
         return f"{self.root}/applied"
@@ -108,7 +121,7 @@ class KeyedTable:
         leaves the old state in force. Without batches since the last rewrite, nothing happens.
         """
         number, _ = self._last_rewrite()
-        if not self._exists(f"{self.root}/batches/{number}"):
+        if not self._batch_folders():
             return
         folder = uuid.uuid4().hex
         self.current().write.parquet(f"{self.root}/rewritten/{folder}")
@@ -134,7 +147,7 @@ class KeyedTable:
             labelled = labelled.drop(batch_col)
         latest = current_versions(labelled, ["batch", self.key], self.order)
         reduced = latest
-        if self._exists(self.batches_path):
+        if self._batch_folders():
             stored = self._stored().select("batch", self.key, self.order)
             reduced = reduced.join(stored, ["batch", self.key, self.order], "left_anti")
         if self._last_rewrite()[1] is not None:
@@ -148,12 +161,7 @@ class KeyedTable:
             counts = new.join(uncommitted, "batch", "full").select("batch", F.coalesce("rows", F.lit(0)).alias("rows")).collect()
             if not counts:
                 return 0
-            (
-                reduced.hint("rebalance", F.col("batch"))
-                .write.mode("append")
-                .partitionBy("batch")
-                .parquet(self.batches_path)
-            )
+            reduced.write.mode("append").parquet(self.appended_path)
             now = _now()
             records = self.spark.createDataFrame(
                 [(int(r["rows"]), now, r["batch"]) for r in counts], _APPLIED_SCHEMA
@@ -170,10 +178,8 @@ class KeyedTable:
 
     def _stored(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
-        path = self.batches_path
-        if not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        parts = [self.spark.read.schema(schema).parquet(path) for path in self._batch_folders()]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def versions(self) -> DataFrame:
         """The rows of committed batches since the last rewrite, with their ``batch`` label."""
@@ -181,6 +187,6 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """The table: per key, the committed row with the greatest ordering value."""
-        if not self._exists(self.batches_path):
+        if not self._batch_folders():
             return self.rewritten()
         return current_versions(self.rewritten().unionByName(self.versions().drop("batch")), self.key, self.order)

@@ -183,6 +183,16 @@ def test_upsert_merge_is_idempotent_and_equals_current_versions(spark, data_root
     assert_same_rows(jobs.trips_upsert_merge(spark, location, out_dir=out), duck_for(location), jobs.TRIPS_UPSERT_MERGE_SQL)
 
 
+def test_applied_batches_share_files(spark, scratch):
+    t0 = dt.datetime(2024, 1, 1, 9, tzinfo=UTC)
+    write_files(Path(scratch) / "log", [[row(f"T{i}", D1, t0 + dt.timedelta(days=i), "5.00") for i in range(40)]])
+    log = spark.read.schema(FACT_TRIPS).parquet(f"{scratch}/log")
+    table = KeyedTable(spark, f"{scratch}/trips", FACT_TRIPS)
+    assert table.apply(log.withColumn("batch", F.col("loaded_at").cast("date").cast("string"))) == 40
+    assert table.current().count() == 40
+    assert len(list(Path(table.root).glob("*/0/**/*.parquet"))) < 10
+
+
 def test_partitioned_export_overwrites_only_its_partitions(spark, data_root, scratch):
     location = str(data_root / "sf0.001")
     out = str(Path(scratch) / "export")
