@@ -3,8 +3,8 @@
 1. Documents with equal sets are one node, so copies cost nothing further.
 2. Chosen-path join: each run splits the nodes into buckets by tokens sampled from their sets,
    and splits a large bucket again by further tokens. Pairs in small buckets are compared on
-   their samples; in a large one, nodes close to its first node are linked to that and leave.
-   The runs repeat until the target recall is reached.
+   their samples; in a large one, nodes like its first node are linked to that, and leave if they
+   can't be similar to any node outside their group. The runs repeat until the target recall is reached.
 3. The nodes that these rough links connect are compared exactly, each group in tiles, which
    gives the number of links of every node and the classes that true links connect.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fareline.llm.batches import map_texts
 from fareline.llm.set_links import connecting_links, grouped_sets, set_node, tile_links
 from fareline.llm.shingles import shingle_set
-from fareline.llm.staging import components, fewer_links, staged, whole_groups
+from fareline.llm.staging import components, links_to_first, staged, whole_groups
 
 SIMILARITY = 0.8
 TARGET_RECALL = 0.9995
@@ -34,9 +34,10 @@ FACTORS = np.random.default_rng(8).integers(2**63, size=(SAMPLE, 1), dtype=np.ui
 BRANCHES = 1 / SIMILARITY
 SMALL_BUCKET = 32
 MAX_LEVELS = 6
-#: A node leaves a large bucket if its sample agrees with the first node's in this share of places.
-#: Whoever is similar to one that left agrees in more than ``LINKED`` of them, so it is linked as well.
-CLOSE, LINKED = 0.9, 0.4
+#: In a large bucket, nodes whose samples agree with the first node's in this share of places are linked to it.
+LINKED = 0.4
+#: The samples of similar nodes differ in this share of places at most.
+REACH = 0.5
 
 
 def token_sample(tokens: np.ndarray) -> np.ndarray:
@@ -118,7 +119,7 @@ def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataF
     roots = F.array(*[F.lit(run).cast("long") for run in range(runs_needed(target_recall))])
     first = F.flatten(F.transform(roots, lambda run: chosen_paths(run, F.col("sample"))))
     rows = nodes.select("node", F.explode(first).alias("path"))
-    links = []
+    links, known = [], None
     for level in range(MAX_LEVELS):
         rows = staged(rows)
         sizes = rows.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("first"))
@@ -137,8 +138,10 @@ def rough_links(nodes: DataFrame, target_recall: float = TARGET_RECALL) -> DataF
         pairs = large.select("node", "first").distinct().join(nodes, "node").join(firsts, "first")
         pairs = pairs.select("node", "first", "sample", "first_sample")
         pairs = staged(pairs.mapInArrow(agreeing_places, "node long, first long, alike double"))
-        links.append(staged(fewer_links(pairs.filter(F.col("alike") >= LINKED))))
-        onward = large.join(pairs.filter(F.col("alike") < CLOSE), ["node", "first"]).join(nodes, "node")
+        found, further = links_to_first(pairs, known, LINKED, REACH)
+        links.append(found)
+        known = found if known is None else known.union(found)
+        onward = large.join(further, ["node", "first"]).join(nodes, "node")
         rows = onward.select("node", F.explode(chosen_paths(F.col("path"), F.col("sample"))).alias("path")).distinct()
     linked = links[0]
     for more in links[1:]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fareline.llm.batches import map_texts
 from fareline.llm.set_links import connecting_links, grouped_sets, set_node
 from fareline.llm.shingles import shingle_set
-from fareline.llm.staging import components, fewer_links, staged, whole_groups
+from fareline.llm.staging import components, links_to_first, staged, whole_groups
 
 PERCENT = 85
 RETAINED = 64
@@ -30,9 +30,10 @@ RETAINED = 64
 LEAST_SHARED = 0.66
 #: Up to this size, every two documents of a list are compared by their sketches.
 SMALL_LIST = 8
-#: In a larger list each is compared with one, and leaves the list if estimated this close to it.
-#: Whoever is similar to one that left is then estimated at ``LINKED`` or more and linked as well.
-CLOSE, LINKED = 0.9, 0.5
+#: In a larger list each is compared with one, and linked to it if estimated this similar.
+LINKED = 0.5
+#: The estimated distance, 1 - similarity, of similar documents is at most this.
+REACH = 0.4
 LIST_ROUNDS = 4
 PAD = np.iinfo(np.int64).max
 
@@ -106,11 +107,12 @@ def rough_links(nodes: DataFrame, lists: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar nodes, and some others.
 
     ``lists`` has the columns ``value`` and ``node``. In a long list the nodes are compared with the
-    first one only; those not close to it go on. If a list is still long in the end, its value is
-    made a node that links the rest, so nothing is dropped and no list meets in one task.
+    first one only; those that may be similar to one outside their group go on. If a list is still
+    long in the end, its value is made a node that links the rest, so nothing is dropped and no list
+    meets in one task.
     """
     sketches = nodes.select("node", "retained")
-    links = []
+    links, known = [], None
     for step in range(LIST_ROUNDS + 1):
         lists = staged(lists)
         sizes = lists.groupBy("value").agg(F.count("*").alias("members"), F.min("node").alias("first")).filter("members > 1")
@@ -128,8 +130,10 @@ def rough_links(nodes: DataFrame, lists: DataFrame) -> DataFrame:
         firsts = sketches.select(F.col("node").alias("first"), F.col("retained").alias("first_retained"))
         pairs = pairs.join(firsts, "first").select("node", "first", "retained", "first_retained")
         pairs = staged(pairs.mapInArrow(similar_to_first, "node long, first long, alike double"))
-        links.append(staged(fewer_links(pairs.filter(F.col("alike") >= LINKED))))
-        lists = large.join(pairs.filter(F.col("alike") < CLOSE), ["node", "first"]).select("value", "node")
+        found, further = links_to_first(pairs, known, LINKED, REACH)
+        links.append(found)
+        known = found if known is None else known.union(found)
+        lists = large.join(further, ["node", "first"]).select("value", "node")
     linked = links[0]
     for more in links[1:]:
         linked = linked.union(more)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from fareline.llm import near_duplicates
+from fareline.llm.staging import links_to_first
 
 
 def windows(text):
@@ -91,6 +92,19 @@ def test_large_groups_keep_their_least_similar_texts(spark):
     assert missed == []
 
 
+def test_settled_groups_are_not_compared_further(spark):
+    group = [(i, 1, 1.0 if i == 1 else 0.6) for i in range(1, 40)]
+    other = [(i, 100, 1.0 if i == 100 else 0.6) for i in range(100, 140)]
+    pairs = [*group, (50, 1, 0.3), *other, (2, 100, 0.2), (200, 100, 0.35), (101, 1, 0.05)]
+    table = spark.createDataFrame(pairs, "node long, first long, alike double")
+    links, further = links_to_first(table.filter("node <> 101 or first <> 1").filter("node <> 2 or first <> 100"), None, 0.4, 0.5)
+    assert {(50, 1), (200, 100)} <= {tuple(r) for r in links.collect()}  # single ones join the group
+    assert further.isEmpty()
+    _, further = links_to_first(table, None, 0.4, 0.5)
+    # Two groups meet: whoever may be similar to the other group's node goes on.
+    assert {tuple(r) for r in further.collect()} == {(50, 1), (101, 1), (2, 100), (200, 100), *((i, 100) for i in range(101, 140))}
+
+
 def test_no_rows(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert found(documents) == []
