@@ -47,14 +47,16 @@ def write_bucketed(clean: DataFrame, table: str, path: str, buckets: int = BUCKE
     return clean.sparkSession.table(table)
 
 
-def with_drivers(stored: DataFrame, assignments: DataFrame) -> DataFrame:
+def with_drivers(stored: DataFrame, assignments: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The stored trips with the driver assigned last and the number of assignments.
 
-    Only the assignments move: they are combined by trip and sent to the stored trips' buckets.
+    Only the assignments move: repeated ones collapse, and the rest is sent to the stored trips'
+    ``buckets``. With any other number of partitions, Spark might move the trips instead.
     """
-    last = assignments.groupBy("trip_id").agg(
+    distinct = assignments.groupBy("trip_id", "assignment_no").agg(F.max("driver_id").alias("driver_id"))
+    last = distinct.repartition(buckets, "trip_id").groupBy("trip_id").agg(
         F.max(F.struct("assignment_no", "driver_id"))["driver_id"].alias("driver_id"),
-        F.size(F.collect_set("assignment_no")).alias("assignments"),
+        F.count("assignment_no").cast("int").alias("assignments"),
     )
     joined = stored.join(last.hint("merge"), "trip_id", "left")
     return joined.select(*TRIP_COLUMNS, "driver_id", F.coalesce("assignments", F.lit(0)).alias("assignments"))

@@ -156,3 +156,16 @@ def test_joining_drivers_does_not_move_the_stored_trips(spark, data_root, scratc
     plan = joined._jdf.queryExecution().executedPlan().toString()
     stored, assignments = plan.split("SortMergeJoin")[1].split("HashAggregate", 1) if "HashAggregate" in plan else (plan, "")
     assert "trips_by_id_test" in stored and "Exchange" not in stored.split("trips_by_id_test")[0]
+
+
+def test_stored_trips_stay_in_few_buckets_when_joined(spark, data_root, scratch):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        joined = jobs.trips_bucketed_table(spark, str(data_root / "sf0.001"), scratch, table="trips_in_few_buckets", buckets=4)
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stored = plan.split("SortMergeJoin")[1].split("trips_in_few_buckets")[0]
+    assert "FileScan" in stored and "Exchange" not in stored
