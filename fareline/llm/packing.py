@@ -28,7 +28,8 @@ from fareline.llm.byte_pairs import read_definition
 
 WINDOW = 2_048
 END_ID = 1
-REMEMBERED_WORDS = 700_000
+#: Each worker of an executor remembers words of its own, so their memory adds up.
+REMEMBERED_WORDS = 170_000
 #: Open windows are joined and cut once they hold this many tokens, which bounds a task's memory.
 MAX_OPEN_TOKENS = 8_000_000
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import sys
 from collections import defaultdict
 
 import pytest
@@ -76,6 +77,17 @@ def test_a_window_goes_where_squared_counts_stay_smallest():
     assert [len(s) for s in packer.add("d", b"0000" * 4)] == [2]
 
 
+def test_remembered_words_take_little_memory():
+    definition = byte_pairs.read_definition(name="word_bpe_49k.json")
+    encoder = packing.WordIds(definition)
+    texts = [" ".join(f"w{n}" for n in range(start, start + 10_000)) for start in range(0, 300_000, 10_000)]
+    ids = [encoder.encode(text) for text in texts]
+    held = sys.getsizeof(encoder.known) + sum(sys.getsizeof(w) + sys.getsizeof(i) for w, i in encoder.known.items())
+    assert held < 32 << 20
+    library = Tokenizer.from_str(definition)
+    assert [unpack(ids[i]) for i in (0, -1)] == [library.encode(texts[i], add_special_tokens=False).ids for i in (0, -1)]
+
+
 def test_batches_of_signed_changes_apply_once(spark, scratch):
     schema = "source string, lang string, tokenizer string, tokens long"
 
